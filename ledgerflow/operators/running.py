@@ -16,33 +16,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, value: Column | str,
-                out: str, split: str | None = None, opening: str | None = None) -> DataFrame:
-    """Add ``out`` = per-key running sum of ``value`` through each row.
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence, values: dict,
+                 split: str | None = None) -> DataFrame:
+    """Add one per-key running sum column for each ``{out: value}`` pair.
 
     keys: non-null partition columns; order: sort columns (unique within a key);
-    split: optional column that is constant on ordered ranges of each key;
-    opening: optional column with a per-row starting value (same for all rows of
-    a key-range), added to the sum.
+    split: optional column that is constant on ordered ranges of each key (it
+    must not decrease along ``order``).  With ``split``, each (key, range) is
+    windowed in its own task and the totals of earlier ranges are joined back.
     """
-    value = F.col(value) if isinstance(value, str) else value
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     frame = (Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_v", value.cast("bigint"))
+    tmp = {out: f"_v_{i}" for i, out in enumerate(values)}
+    for out, value in values.items():
+        value = F.col(value) if isinstance(value, str) else value
+        df = df.withColumn(tmp[out], value.cast("bigint"))
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*frame)
-        res = df.withColumn(out, F.sum("_v").over(w))
-    else:
-        w_in = Window.partitionBy(*keys, split).orderBy(*order_cols).rowsBetween(*frame)
-        within = df.withColumn("_in", F.sum("_v").over(w_in))
-        totals = df.groupBy(*keys, split).agg(F.sum("_v").alias("_tot"))
-        w_prior = Window.partitionBy(*keys).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
-        prior = totals.select(*keys, split, F.coalesce(F.sum("_tot").over(w_prior), F.lit(0)).alias("_prior"))
-        res = within.join(prior, on=[*keys, split], how="inner").withColumn(out, F.col("_prior") + F.col("_in"))
-        res = res.drop("_in", "_prior")
-    if opening is not None:
-        res = res.withColumn(out, F.col(out) + F.coalesce(F.col(opening).cast("bigint"), F.lit(0)))
-    return res.drop("_v")
+        for out in values:
+            df = df.withColumn(out, F.sum(tmp[out]).over(w))
+        return df.drop(*tmp.values())
+    w_in = Window.partitionBy(*keys, split).orderBy(*order_cols).rowsBetween(*frame)
+    within = df
+    for out in values:
+        within = within.withColumn(f"{tmp[out]}_in", F.sum(tmp[out]).over(w_in))
+    totals = df.groupBy(*keys, split).agg(*[F.sum(tmp[out]).alias(f"{tmp[out]}_t") for out in values])
+    w_prior = Window.partitionBy(*keys).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*keys, split, *[
+        F.coalesce(F.sum(f"{tmp[out]}_t").over(w_prior), F.lit(0).cast("bigint")).alias(f"{tmp[out]}_p")
+        for out in values])
+    res = within.join(prior, on=[*keys, split], how="inner")
+    for out in values:
+        res = res.withColumn(out, F.col(f"{tmp[out]}_p") + F.col(f"{tmp[out]}_in"))
+    drop = [c for out in values for c in (tmp[out], f"{tmp[out]}_in", f"{tmp[out]}_p")]
+    return res.drop(*drop)
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, value: Column | str,
+                out: str, split: str | None = None) -> DataFrame:
+    """Add ``out`` = per-key running sum of ``value`` (64-bit) through each row."""
+    return running_sums(df, keys, order, {out: value}, split=split)
 
 
 def floored_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence, value: Column | str,

@@ -63,7 +63,12 @@ def spark_rows(df, columns: list[str] | None = None) -> list[tuple]:
 def assert_same(df, sql: str, tables_dir: str, float_cols: tuple = ()) -> None:
     columns = df.columns
     got = spark_rows(df, columns)
-    want = rows_of(duck(sql, tables_dir), columns)
+    want_pdf = duck(sql, tables_dir)
+    for field in df.schema.fields:
+        if field.dataType.typeName() == "date" and field.name in want_pdf.columns:
+            want_pdf[field.name] = want_pdf[field.name].map(lambda v: None if v is None or v is pd.NaT else
+                                                            pd.Timestamp(v).date())
+    want = rows_of(want_pdf, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if float_cols:
         idx = [columns.index(c) for c in float_cols]
