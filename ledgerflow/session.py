@@ -63,10 +63,17 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     }
 
 
+def local_conf(memory: str = "8g") -> dict[str, str]:
+    """Extra settings for a single-machine session (driver and executors share one JVM)."""
+    return {"spark.driver.memory": memory}
+
+
 def build_session(master: str = "local[*]", app: str = "ledgerflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**recommended_conf(shuffle_partitions), **(extra or {})}.items():
+    conf = {**recommended_conf(shuffle_partitions), **(local_conf() if master.startswith("local") else {}),
+            **(extra or {})}
+    for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

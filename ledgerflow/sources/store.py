@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+    # "append_overwrite": replace only the partitions being written (needs dynamic overwrite mode)
+    writer = df.write.mode("overwrite" if mode == "append_overwrite" else mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
