@@ -32,6 +32,8 @@ def keyed_fold(df: DataFrame, key: str, order: Sequence, value: str, step: Calla
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = object(), init
         for pdf in batches:
+            if pdf.empty:
+                continue
             keys, values, outs = pdf[key].tolist(), pdf[value].tolist(), []
             for k, v in zip(keys, values):
                 if k != current:

@@ -173,3 +173,15 @@ def avro_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = spark.read.format(fmt).option("avroSchema", TRANSACTION_READER_SCHEMA).load(path)
     return back.select("source", "seq", "account", "amount", F.col("accountToCredit").alias("account_to_credit"),
                        "reference", "description", "type")
+
+
+# SQL statements of the ingest results that SQL can state (DuckDB dialect).
+JDBC_INCREMENTAL_SQL = """
+SELECT id, name, breed, ts FROM dogs
+WHERE (ts > TIMESTAMPTZ '2024-04-15 00:00:00+00' OR (ts = TIMESTAMPTZ '2024-04-15 00:00:00+00' AND id > 20))
+  AND ts < TIMESTAMPTZ '2024-05-15 00:00:00+00'"""
+
+AVRO_DATASET_SQL = """
+SELECT source, seq, account, amount, CAST(NULL AS VARCHAR) AS account_to_credit, reference, description, type
+FROM (SELECT *, row_number() OVER (PARTITION BY source, seq ORDER BY log_offset) AS rn FROM ledger_postings)
+WHERE rn = 1 AND type = 'CREDIT' AND account IS NOT NULL AND amount IS NOT NULL"""

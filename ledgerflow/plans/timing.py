@@ -103,6 +103,8 @@ def _fold_accounts(timing: str):
                             bal += amount
                         else:
                             pending.append((t + 1, amount))
+            if not out_o:
+                continue
             yield pd.DataFrame({"origin": out_o, "source": out_s, "seq": pd.Series(out_q, dtype="int64"),
                                 "balance_after": pd.Series(out_b, dtype="int64"),
                                 "accepted": pd.Series(out_a, dtype="bool")})

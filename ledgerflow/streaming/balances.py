@@ -186,3 +186,12 @@ def stream_balance_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_until_caught_up(lookups.writeStream.foreachBatch(batch_sink(f"{run_dir}/answers", "lookups", answer)),
                         f"{run_dir}/checkpoint-lookups")
     return read_batches(spark, f"{run_dir}/answers")
+
+
+# SQL statements of the caught-up results (DuckDB dialect).
+from ledgerflow.plans.ledger_sql import LEDGER_CTE, RUNNING_BALANCE_SQL
+
+STREAM_RUNNING_BALANCE_SQL = RUNNING_BALANCE_SQL
+
+MATERIALIZED_BALANCES_SQL = LEDGER_CTE + """
+SELECT account, CAST(SUM(signed) AS BIGINT) AS balance, COUNT(*) AS n_updates FROM ledger GROUP BY account"""

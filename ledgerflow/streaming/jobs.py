@@ -140,3 +140,23 @@ def stream_dedup_watermark(spark: SparkSession, tables_dir: str, delay: str = "7
         .dropDuplicatesWithinWatermark(["source", "seq"])
     run_until_caught_up(s.writeStream.format("parquet").option("path", f"{run_dir}/log"), f"{run_dir}/checkpoint")
     return spark.read.schema(PAYMENT_REQUESTS).parquet(f"{run_dir}/log")
+
+
+# SQL statements of what the stream jobs leave behind once caught up (DuckDB dialect).
+STREAM_SCAN_SQL = "SELECT * FROM payment_requests"
+
+DEBIT_PROCESSOR_SQL = """
+SELECT source, seq, arrived_at, account, amount, to_account AS account_to_credit, reference, description,
+       'DEBIT' AS type
+FROM (SELECT *, row_number() OVER (PARTITION BY source, seq ORDER BY log_offset) AS rn FROM payment_requests)
+WHERE rn = 1 AND account IS NOT NULL AND amount IS NOT NULL AND to_account IS NOT NULL"""
+
+CONTINUOUS_INSERT_SQL = "SELECT 'DOG' AS TYPE, 'CREATE' AS ACTION, name AS DATA FROM dogs"
+
+JDBC_TO_UPDATES_SQL = """
+SELECT 'DOG' AS TYPE, 'CREATE' AS ACTION, name AS DATA FROM dogs
+WHERE (ts > TIMESTAMPTZ '2024-04-15 00:00:00+00' OR (ts = TIMESTAMPTZ '2024-04-15 00:00:00+00' AND id > 20))
+  AND ts < TIMESTAMPTZ '2024-05-15 00:00:00+00'"""
+
+SQL_STREAM_SQL = """
+SELECT source, COUNT(*) AS n_rows, CAST(SUM(amount) AS BIGINT) AS total FROM payment_requests GROUP BY source"""
