@@ -141,11 +141,14 @@ def _incoming(decided: DataFrame, timing: str) -> DataFrame:
                           F.lit(0).alias("sub"), "v", *common)
 
 
-def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = None) -> DataFrame:
+def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = None,
+                    start_accepted: bool = True) -> DataFrame:
     """Decide every DEBIT of ``ledger`` under ``timing`` ('serial' or 'epochs').
 
-    Rounds repeat until the accepted set is unchanged; each round is one
-    shuffle by account and one ordered fold, checkpointed.  Returns the
+    Rounds start from every debit accepted and repeat until the accepted set
+    is unchanged; each round is one shuffle by account and one ordered fold,
+    checkpointed.  Any start reaches the same (sequential) answer; this one
+    needs fewer rounds on typical ledgers.  Returns the
     ledger's DEBIT rows with ``balance_after`` and ``accepted``.
     """
     spark = ledger.sparkSession
@@ -155,7 +158,7 @@ def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = Non
         "day").checkpoint(eager=True)
     own = _account_events(ledger, timing).checkpoint(eager=True)
     order = ["t", "kind", "pos_t", "log_offset", "origin_rank", "sub"]
-    decided = debits.withColumn("accepted", F.lit(False))
+    decided = debits.withColumn("accepted", F.lit(start_accepted))
     previous = None
     rounds = 0
     while True:
