@@ -185,3 +185,97 @@ AVRO_DATASET_SQL = """
 SELECT source, seq, account, amount, CAST(NULL AS VARCHAR) AS account_to_credit, reference, description, type
 FROM (SELECT *, row_number() OVER (PARTITION BY source, seq ORDER BY log_offset) AS rn FROM ledger_postings)
 WHERE rn = 1 AND type = 'CREDIT' AND account IS NOT NULL AND amount IS NOT NULL"""
+
+# Decoding rules of decode_records, in SQL: reason is the first failed check.
+DECODED_CTES = """
+r AS (
+  SELECT log_offset, topic, key, value,
+         COALESCE(TRY(json_valid(key) AND json_type(key) = 'OBJECT'), false) AS k_ok,
+         COALESCE(TRY(json_valid(value) AND json_type(value) = 'OBJECT'), false) AS v_ok
+  FROM raw_messages WHERE topic IN ('payments-inflight', 'transactions')
+), t AS (
+  SELECT *,
+    TRY(json_type(key, '$.fromAccount')) AS t_from,
+    TRY(json_type(value, '$.fromAccount')) AS t_vfrom, TRY(json_type(value, '$.toAccount')) AS t_to,
+    TRY(json_type(value, '$.reference')) AS t_ref, TRY(json_type(value, '$.description')) AS t_desc,
+    TRY(json_type(value, '$.type')) AS t_type, TRY(json_type(value, '$.amount')) AS t_amount,
+    TRY(json_type(value, '$.accountToCredit')) AS t_atc,
+    TRY(CAST(json_extract(value, '$.amount') AS HUGEINT)) AS amount_raw
+  FROM r
+), c AS (
+  SELECT *,
+    CASE WHEN topic = 'payments-inflight'
+         THEN COALESCE(t_vfrom, 'NULL') = 'NULL' OR COALESCE(t_to, 'NULL') = 'NULL'
+              OR COALESCE(t_ref, 'NULL') = 'NULL' OR COALESCE(t_desc, 'NULL') = 'NULL'
+              OR COALESCE(t_amount, 'NULL') = 'NULL' OR COALESCE(t_from, 'NULL') = 'NULL'
+         ELSE COALESCE(t_ref, 'NULL') = 'NULL' OR COALESCE(t_desc, 'NULL') = 'NULL'
+              OR COALESCE(t_type, 'NULL') = 'NULL' OR COALESCE(t_amount, 'NULL') = 'NULL'
+              OR COALESCE(t_from, 'NULL') = 'NULL' END AS missing,
+    (t_amount NOT IN ('BIGINT', 'UBIGINT') OR amount_raw NOT BETWEEN -2147483648 AND 2147483647
+     OR t_from <> 'VARCHAR' OR t_ref <> 'VARCHAR' OR t_desc <> 'VARCHAR'
+     OR (topic = 'payments-inflight' AND (t_vfrom <> 'VARCHAR' OR t_to <> 'VARCHAR'))
+     OR (topic = 'transactions' AND (t_type <> 'VARCHAR' OR COALESCE(t_atc, 'NULL') NOT IN ('NULL', 'VARCHAR'))))
+      AS bad
+  FROM t
+), decoded AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null_value' WHEN key IS NULL THEN 'null_key'
+         WHEN NOT k_ok OR NOT v_ok THEN 'bad_json' WHEN missing THEN 'missing_field' WHEN bad THEN 'bad_type'
+         WHEN topic = 'transactions' AND json_extract_string(value, '$.type') = 'DEBIT'
+              AND COALESCE(t_atc, 'NULL') = 'NULL' THEN 'no_recipient' END AS reason
+  FROM c
+)"""
+
+DECODE_QUARANTINE_SQL = "WITH " + DECODED_CTES + """
+SELECT log_offset, topic, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN json_extract_string(key, '$.fromAccount') END AS account,
+       CASE WHEN reason IS NULL THEN CAST(amount_raw AS INTEGER) END AS amount,
+       CASE WHEN reason IS NULL THEN CASE WHEN topic = 'payments-inflight'
+            THEN json_extract_string(value, '$.toAccount') ELSE json_extract_string(value, '$.accountToCredit') END
+       END AS counterparty,
+       CASE WHEN reason IS NULL AND topic = 'transactions' THEN json_extract_string(value, '$.type') END AS type
+FROM decoded"""
+
+# CSV rules of parse_dog_lines, in SQL.
+DOG_LINES_CTES = """
+lines AS (
+  SELECT log_offset, value,
+         '^("[^"]*"|[^,"]*),("[^"]*"|[^,"]*),("[^"]*"|[^,"]*),("[^"]*"|[^,"]*)$' AS pat
+  FROM raw_messages WHERE topic = 'dogs'
+), g AS (
+  SELECT log_offset, value, COALESCE(regexp_matches(value, pat), false) AS shaped,
+         regexp_replace(regexp_extract(value, pat, 1), '^"(.*)"$', '\\1') AS id_t,
+         regexp_replace(regexp_extract(value, pat, 2), '^"(.*)"$', '\\1') AS name,
+         regexp_replace(regexp_extract(value, pat, 3), '^"(.*)"$', '\\1') AS breed,
+         regexp_replace(regexp_extract(value, pat, 4), '^"(.*)"$', '\\1') AS ts_t
+  FROM lines
+), dog_lines AS (
+  SELECT *, COALESCE(shaped AND regexp_matches(id_t, '^-?[0-9]{1,18}$') AND length(name) > 0 AND length(breed) > 0
+                     AND regexp_matches(ts_t, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                     AND try_strptime(ts_t, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS good
+  FROM g
+)"""
+
+CSV_INGEST_SQL = "WITH " + DOG_LINES_CTES + """
+SELECT log_offset, CAST(id_t AS BIGINT) AS id, name, breed,
+       timezone('UTC', strptime(ts_t, '%Y-%m-%d %H:%M:%S')) AS ts
+FROM dog_lines WHERE good"""
+
+DOG_UPSERT_SQL = "WITH " + DOG_LINES_CTES + """, updates AS (
+  SELECT CAST(id_t AS BIGINT) AS id, name, breed, timezone('UTC', strptime(ts_t, '%Y-%m-%d %H:%M:%S')) AS ts,
+         1 AS src, log_offset FROM dog_lines WHERE good
+), merged AS (
+  SELECT id, name, breed, ts, 0 AS src, CAST(NULL AS BIGINT) AS log_offset FROM dogs
+  UNION ALL SELECT * FROM updates
+)
+SELECT id, name, breed, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY src DESC, log_offset DESC NULLS LAST) AS rn FROM merged
+) WHERE rn = 1"""
+
+BAD_RECORD_SUMMARY_SQL = "WITH " + DECODED_CTES + ", " + DOG_LINES_CTES + """, bad AS (
+  SELECT topic, reason, log_offset FROM decoded WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'dogs', CASE WHEN value IS NULL THEN 'null_value' ELSE 'bad_csv' END, log_offset FROM dog_lines WHERE NOT good
+)
+SELECT topic, reason, COUNT(*) AS n_records, MIN(log_offset) AS first_offset, MAX(log_offset) AS last_offset
+FROM bad GROUP BY topic, reason"""

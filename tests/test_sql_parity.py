@@ -49,6 +49,10 @@ CASES = {
     "retention_with_snapshot": (upkeep.retention_with_snapshot, upkeep.RETENTION_WITH_SNAPSHOT_SQL),
     "jdbc_incremental": (ingest_jobs.jdbc_incremental, ingest_jobs.JDBC_INCREMENTAL_SQL),
     "avro_dataset": (ingest_jobs.avro_dataset, ingest_jobs.AVRO_DATASET_SQL),
+    "decode_quarantine": (ingest_jobs.decode_quarantine, ingest_jobs.DECODE_QUARANTINE_SQL),
+    "csv_ingest": (ingest_jobs.csv_ingest, ingest_jobs.CSV_INGEST_SQL),
+    "dog_upsert": (ingest_jobs.dog_upsert, ingest_jobs.DOG_UPSERT_SQL),
+    "bad_record_summary": (ingest_jobs.bad_record_summary, ingest_jobs.BAD_RECORD_SUMMARY_SQL),
     "stream_scan": (stream_jobs.stream_scan, stream_jobs.STREAM_SCAN_SQL),
     "debit_processor": (stream_jobs.debit_processor, stream_jobs.DEBIT_PROCESSOR_SQL),
     "write_through": (stream_jobs.write_through, stream_jobs.DEBIT_PROCESSOR_SQL),
@@ -62,7 +66,8 @@ CASES = {
 # jobs whose inputs are the two ledger logs; also run on the table copy with nulls and repeated keys
 LEDGER_JOBS = ["wallet_settlement_batch", "settle_deferred", "running_balance", "account_statement",
                "settlement_audit", "first_seen_accounts", "retried_payments", "source_sequence_gaps",
-               "batch_completeness", "stream_running_balance", "changelog_restore", "balance_lookup"]
+               "batch_completeness", "stream_running_balance", "changelog_restore", "balance_lookup",
+               "decode_quarantine", "csv_ingest", "dog_upsert", "bad_record_summary"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
