@@ -60,9 +60,16 @@ def debits_with_base(ledger: DataFrame, opening: DataFrame | None = None) -> Dat
                          "origin_rank", "day", "base")
 
 
-_DECISION = T.StructType([T.StructField("origin", T.StringType()), T.StructField("source", T.StringType()),
-                          T.StructField("seq", T.LongType()), T.StructField("balance_after", T.LongType()),
-                          T.StructField("accepted", T.BooleanType())])
+_DECISION = T.StructType([
+    T.StructField("origin", T.StringType()), T.StructField("source", T.StringType()),
+    T.StructField("seq", T.LongType()), T.StructField("account", T.StringType()),
+    T.StructField("account_to_credit", T.StringType()), T.StructField("amount", T.LongType()),
+    T.StructField("day", T.LongType()), T.StructField("pos_t", T.LongType()),
+    T.StructField("log_offset", T.LongType()), T.StructField("origin_rank", T.IntegerType()),
+    T.StructField("balance_after", T.LongType()), T.StructField("accepted", T.BooleanType())])
+
+_EVENT_COLUMNS = ("acct", "t", "kind", "v", "is_debit", "self_pay", "amount", "origin", "source", "seq", "atc",
+                  "day", "pos_t", "log_offset", "origin_rank")
 
 
 def _fold_accounts(timing: str):
@@ -72,17 +79,20 @@ def _fold_accounts(timing: str):
     accounts' debits accepted in the previous round (kind 0).  An own debit is
     accepted when the balance after it is >= 0; its credit lands on the payer
     when rejected (or when it pays itself): right away under serial timing, at
-    the end of its day under epoch timing.
+    the end of its day under epoch timing.  Each decided debit is emitted with
+    what the next round needs to place its credit.
     """
     serial = timing == "serial"
+    names = [f.name for f in _DECISION.fields]
+    dtypes = {"seq": "int64", "amount": "int64", "day": "int64", "pos_t": "int64", "log_offset": "int64",
+              "origin_rank": "int32", "balance_after": "int64", "accepted": "bool"}
 
     def run(batches):
         acct, bal, pending = None, 0, []
         for pdf in batches:
-            out_o, out_s, out_q, out_b, out_a = [], [], [], [], []
-            cols = [pdf[c].tolist() for c in ("acct", "t", "kind", "v", "is_debit", "self_pay", "amount",
-                                              "origin", "source", "seq")]
-            for a, t, kind, v, is_debit, self_pay, amount, origin, source, seq in zip(*cols):
+            out = []
+            for (a, t, kind, v, is_debit, self_pay, amount, origin, source, seq, atc, day, pos_t, log_offset,
+                 origin_rank) in zip(*[pdf[c].tolist() for c in _EVENT_COLUMNS]):
                 if a != acct:
                     acct, bal, pending = a, 0, []
                 if pending:
@@ -96,18 +106,15 @@ def _fold_accounts(timing: str):
                 bal += v
                 if kind == 1 and is_debit:
                     ok = bal >= 0
-                    out_o.append(origin), out_s.append(source), out_q.append(seq)
-                    out_b.append(bal), out_a.append(ok)
+                    out.append((origin, source, seq, a, atc, amount, day, pos_t, log_offset, origin_rank, bal, ok))
                     if self_pay or not ok:
                         if serial:
                             bal += amount
                         else:
                             pending.append((t + 1, amount))
-            if not out_o:
-                continue
-            yield pd.DataFrame({"origin": out_o, "source": out_s, "seq": pd.Series(out_q, dtype="int64"),
-                                "balance_after": pd.Series(out_b, dtype="int64"),
-                                "accepted": pd.Series(out_a, dtype="bool")})
+            if out:
+                frame = pd.DataFrame(out, columns=names)
+                yield frame.astype(dtypes)
 
     return run
 
@@ -121,7 +128,8 @@ def _account_events(ledger: DataFrame, timing: str) -> DataFrame:
         F.unix_micros("arrived_at").alias("pos_t"), "log_offset", "origin_rank", F.lit(0).alias("sub"),
         F.col("signed").alias("v"), debit.alias("is_debit"),
         (debit & (F.col("account_to_credit") == F.col("account"))).alias("self_pay"),
-        F.col("amount").cast("bigint").alias("amount"), *DEBIT_KEY)
+        F.col("amount").cast("bigint").alias("amount"), *DEBIT_KEY,
+        F.col("account_to_credit").alias("atc"), F.col("day").cast("bigint").alias("day"))
 
 
 def _incoming(decided: DataFrame, timing: str) -> DataFrame:
@@ -129,18 +137,26 @@ def _incoming(decided: DataFrame, timing: str) -> DataFrame:
     moved = decided.where(F.col("accepted") & (F.col("account_to_credit") != F.col("account")))
     common = [F.lit(0).alias("kind"), F.lit(False).alias("is_debit"), F.lit(False).alias("self_pay"),
               F.lit(0).cast("bigint").alias("amount"), F.lit(None).cast("string").alias("origin"),
-              F.lit(None).cast("string").alias("source"), F.lit(None).cast("bigint").alias("seq")]
+              F.lit(None).cast("string").alias("source"), F.lit(None).cast("bigint").alias("seq"),
+              F.lit(None).cast("string").alias("atc"), F.lit(None).cast("bigint").alias("day")]
     if timing == "serial":
         return moved.select(F.col("account_to_credit").alias("acct"), F.lit(0).cast("bigint").alias("t"),
-                            F.unix_micros("arrived_at").alias("pos_t"), "log_offset", "origin_rank",
-                            F.lit(1).alias("sub"), F.col("amount").cast("bigint").alias("v"), *common)
-    per_day = moved.groupBy(F.col("account_to_credit").alias("acct"), (F.col("day") + 1).cast("bigint").alias("t")) \
-        .agg(F.sum(F.col("amount").cast("bigint")).alias("v"))
+                            "pos_t", "log_offset", "origin_rank", F.lit(1).alias("sub"),
+                            F.col("amount").alias("v"), *common)
+    per_day = moved.groupBy(F.col("account_to_credit").alias("acct"), (F.col("day") + 1).alias("t")) \
+        .agg(F.sum("amount").alias("v"))
     return per_day.select("acct", "t", F.lit(None).cast("bigint").alias("pos_t"),
                           F.lit(None).cast("bigint").alias("log_offset"), F.lit(None).cast("int").alias("origin_rank"),
                           F.lit(0).alias("sub"), "v", *common)
 
 
+def _fingerprint(decisions: DataFrame) -> tuple:
+    """Size and hashed sum of the accepted set: equal sets give equal fingerprints."""
+    row = decisions.where(F.col("accepted")).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*DEBIT_KEY).cast("decimal(38,0)"))).first()
+    return (row[0], row[1])
+
+
 def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = None,
                     start_accepted: bool = True) -> DataFrame:
     """Decide every DEBIT of ``ledger`` under ``timing`` ('serial' or 'epochs').
@@ -148,36 +164,38 @@ def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = Non
     Rounds start from every debit accepted and repeat until the accepted set
     is unchanged; each round is one shuffle by account and one ordered fold,
     checkpointed.  Any start reaches the same (sequential) answer; this one
-    needs fewer rounds on typical ledgers.  Returns the
-    ledger's DEBIT rows with ``balance_after`` and ``accepted``.
+    needs fewer rounds on typical ledgers.  A round is compared with the one
+    before by a fingerprint of the accepted set, and an equal fingerprint is
+    confirmed row by row before stopping.  Returns one row per DEBIT with
+    account, account_to_credit, amount, day, balance_after and accepted.
     """
     spark = ledger.sparkSession
     ensure_checkpoint_dir(spark)
-    debits = ledger.where(is_exact("type", "DEBIT")).select(
-        *DEBIT_KEY, "account", "account_to_credit", "amount", "arrived_at", "log_offset", "origin_rank",
-        "day").checkpoint(eager=True)
     own = _account_events(ledger, timing).checkpoint(eager=True)
-    order = ["t", "kind", "pos_t", "log_offset", "origin_rank", "sub"]
-    decided = debits.withColumn("accepted", F.lit(start_accepted))
-    previous = None
-    rounds = 0
+    order = (["t", "pos_t", "log_offset", "origin_rank", "sub"] if timing == "serial"
+             else ["t", "kind", "pos_t", "log_offset", "origin_rank", "sub"])
+    decided = own.where(F.col("is_debit")).select(
+        *DEBIT_KEY, F.col("acct").alias("account"), F.col("atc").alias("account_to_credit"), "amount", "day",
+        "pos_t", "log_offset", "origin_rank", F.lit(None).cast("bigint").alias("balance_after"),
+        F.lit(start_accepted).alias("accepted"))
+    last_mark = _fingerprint(decided) if start_accepted else (0, None)
+    previous, rounds = decided, 0
     while True:
         rounds += 1
         events = own.unionByName(_incoming(decided, timing))
-        if timing == "serial":
-            order = ["t", "pos_t", "log_offset", "origin_rank", "sub"]
-        folded = sorted_by_key(events, "acct", order).mapInPandas(_fold_accounts(timing), _DECISION)
-        decisions = folded.checkpoint(eager=True)
-        if previous is not None:
-            changed = decisions.join(previous, DEBIT_KEY).where(
-                F.col("accepted") != F.col("_prev")).count()
-            _log.info("%s settlement round %d: %d decisions changed", timing, rounds, changed)
+        decisions = sorted_by_key(events, "acct", order).mapInPandas(_fold_accounts(timing), _DECISION) \
+            .checkpoint(eager=True)
+        mark = _fingerprint(decisions)
+        _log.info("%s settlement round %d: %d accepted", timing, rounds, mark[0])
+        if mark == last_mark:
+            changed = decisions.alias("n").join(previous.alias("p"), DEBIT_KEY).where(
+                F.col("n.accepted") != F.col("p.accepted")).count()
             if changed == 0:
-                return debits.join(decisions, DEBIT_KEY)
+                return decisions.withColumn("amount", F.col("amount").cast("int")).withColumn(
+                    "day", F.col("day").cast("int"))
         if max_rounds is not None and rounds >= max_rounds:
             raise SettlementDidNotConverge(f"decisions still changing after {rounds} rounds")
-        previous = decisions.select(*DEBIT_KEY, F.col("accepted").alias("_prev"))
-        decided = debits.join(decisions.select(*DEBIT_KEY, "accepted"), DEBIT_KEY)
+        previous, decided, last_mark = decisions, decisions, mark
 
 
 def deferred_decisions(debits: DataFrame) -> DataFrame:
