@@ -9,11 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None) -> None:
     # "append_overwrite": replace only the partitions being written (needs dynamic overwrite mode)
+    if partition_by:
+        # Range partitioning on the folder columns (then a row hash) gives each task a
+        # contiguous slice of folders, so a folder gets few files and a large one is
+        # split over several tasks.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread).sortWithinPartitions(*partition_by)
     writer = df.write.mode("overwrite" if mode == "append_overwrite" else mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
