@@ -71,23 +71,33 @@ def postings_to_rows(postings: DataFrame) -> DataFrame:
                     "account_to_credit", "reference", "description", "type"))
 
 
+def ledger_from_unique(payments: DataFrame, postings: DataFrame) -> DataFrame:
+    """Phase-0 ledger rows from logs already reduced to one row per (source, seq)."""
+    rows = payments_to_debits(payments).unionByName(postings_to_rows(postings))
+    return rows.withColumn("signed", signed_amount())
+
+
 def build_ledger(payments: DataFrame, postings: DataFrame) -> DataFrame:
     """Phase-0 ledger rows (LEDGER_COLUMNS) with ``signed`` = balance effect."""
-    rows = payments_to_debits(unique_payments(payments)).unionByName(postings_to_rows(unique_postings(postings)))
-    return rows.withColumn("signed", signed_amount())
+    return ledger_from_unique(unique_payments(payments), unique_postings(postings))
 
 
-def quarantine(payments: DataFrame, postings: DataFrame) -> DataFrame:
-    """Unique records that cannot enter the ledger, with the first failed check."""
-    p = (unique_payments(payments).withColumn("reason", payment_reason()).where(F.col("reason").isNotNull())
+def quarantine_from_unique(payments: DataFrame, postings: DataFrame) -> DataFrame:
+    """Records (already one per (source, seq)) that cannot enter the ledger, with the first failed check."""
+    p = (payments.withColumn("reason", payment_reason()).where(F.col("reason").isNotNull())
          .select(F.lit(ORIGIN_PAYMENT).alias("origin"), "source", "seq", "log_offset", "reason",
                  F.to_json(F.struct(*payments.columns)).alias("record")))
-    q = (unique_postings(postings).withColumn("reason", posting_reason()).where(F.col("reason").isNotNull())
+    q = (postings.withColumn("reason", posting_reason()).where(F.col("reason").isNotNull())
          .select(F.lit(ORIGIN_POSTING).alias("origin"), "source", "seq", "log_offset", "reason",
                  F.to_json(F.struct(*postings.columns)).alias("record")))
     return p.unionByName(q)
 
 
+def quarantine(payments: DataFrame, postings: DataFrame) -> DataFrame:
+    """Unique records that cannot enter the ledger, with the first failed check."""
+    return quarantine_from_unique(unique_payments(payments), unique_postings(postings))
+
+
 def read_logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "payment_requests"), read_table(spark, tables_dir, "ledger_postings")
 

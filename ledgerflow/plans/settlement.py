@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_exact, signed_amount
 from ledgerflow.operators.running import floored_running_sum, running_sum
-from ledgerflow.plans.ledger import LOG_ORDER, build_ledger, quarantine, read_logs
+from ledgerflow.plans.ledger import (LOG_ORDER, build_ledger, ledger_from_unique, quarantine_from_unique,
+                                     read_logs, unique_payments, unique_postings)
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.store import write_and_read, write_parquet
 
@@ -81,9 +82,19 @@ def settled_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _settle_and_store(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
+    """Quarantine, settle and store; the logs are reduced to unique rows once for all outputs.
+
+    The unique rows are kept (memory, then local disk) only while this job's
+    writes run; a lost block is recomputed from the logs.
+    """
     payments, postings = read_logs(spark, tables_dir)
-    write_parquet(quarantine(payments, postings), f"{run_dir}/quarantine")
-    settled = write_and_read(settle_deferred_ledger(build_ledger(payments, postings)), f"{run_dir}/settled")
+    up, uq = unique_payments(payments).persist(), unique_postings(postings).persist()
+    try:
+        write_parquet(quarantine_from_unique(up, uq), f"{run_dir}/quarantine")
+        settled = write_and_read(settle_deferred_ledger(ledger_from_unique(up, uq)), f"{run_dir}/settled")
+    finally:
+        up.unpersist()
+        uq.unpersist()
     credits = settled.where(F.col("phase") == 1).select(
         "source", "seq", "arrived_at", "account", "amount", "account_to_credit", "reference", "description", "type")
     write_parquet(credits, f"{run_dir}/transactions", mode="append")
