@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import is_exact, utc_date
+from ledgerflow.functions import holder_signed_amount, is_exact, utc_date
 from ledgerflow.operators.running import running_sums
 from ledgerflow.plans.ledger import build_ledger, read_logs
 from ledgerflow.plans.settlement import balances_from_settled, settle_deferred_ledger
@@ -208,7 +208,6 @@ def regrouped_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows are first summed per account (map-side combined), so the join to the
     registry sees one row per account, not one per ledger row.
     """
-    from ledgerflow.functions import holder_signed_amount
     ledger = build_ledger(*read_logs(spark, tables_dir))
     per = ledger.groupBy("account").agg(F.sum(holder_signed_amount()).alias("b"), F.count(F.lit(1)).alias("n"))
     holders = read_table(spark, tables_dir, "account_holders").select("account", "principal")

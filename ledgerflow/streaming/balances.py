@@ -26,7 +26,7 @@ from ledgerflow.operators.running import running_sums
 from ledgerflow.plans.ledger import LOG_ORDER, ORIGIN_RANK, posting_reason
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import fs
-from ledgerflow.streaming.sources import run_until_caught_up, stream_table
+from ledgerflow.streaming.sources import batch_sink, read_batches, run_until_caught_up, stream_table
 
 KEY = ["origin", "source", "seq"]
 
@@ -171,7 +171,6 @@ def stream_balance_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     The balance table is first brought up to date by the ledger stream; the
     lookups stream then joins each micro-batch to the table's latest rows.
     """
-    from ledgerflow.streaming.sources import batch_sink, read_batches
     run_dir = new_run_dir(spark, "stream_balance_lookup")
     state = f"{run_dir}/state"
     run_ledger_stream(spark, tables_dir, state, f"{run_dir}/checkpoint-ledger")

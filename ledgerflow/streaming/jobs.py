@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.dedup import first_per_key
 from ledgerflow.plans.ledger import payment_reason
-from ledgerflow.schemas import PAYMENT_REQUESTS
+from ledgerflow.plans.ingest_jobs import poll_into_log
+from ledgerflow.schemas import DOGS, PAYMENT_REQUESTS
+from ledgerflow.sources.tables import read_table
 from ledgerflow.session import new_run_dir
 from ledgerflow.streaming.sources import (batch_sink, read_batches, run_until_caught_up, stream_log,
                                           stream_table)
@@ -105,9 +107,6 @@ def continuous_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def jdbc_to_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Poll the dogs table into the sql-dogs log and run the standing envelope query on that log."""
-    from ledgerflow.plans.ingest_jobs import poll_into_log
-    from ledgerflow.schemas import DOGS
-    from ledgerflow.sources.tables import read_table
     run_dir = new_run_dir(spark, "jdbc_to_updates")
     poll_into_log(read_table(spark, tables_dir, "dogs"), f"{run_dir}/sql-dogs")
     envelopes = standing_sql(spark, stream_log(spark, f"{run_dir}/sql-dogs/data", DOGS), "sql_dogs",
