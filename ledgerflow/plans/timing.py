@@ -150,52 +150,55 @@ def _incoming(decided: DataFrame, timing: str) -> DataFrame:
                           F.lit(0).alias("sub"), "v", *common)
 
 
-def _fingerprint(decisions: DataFrame) -> tuple:
-    """Size and hashed sum of the accepted set: equal sets give equal fingerprints."""
-    row = decisions.where(F.col("accepted")).agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64(*DEBIT_KEY).cast("decimal(38,0)"))).first()
-    return (row[0], row[1])
-
-
 def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = None,
                     start_accepted: bool = True) -> DataFrame:
     """Decide every DEBIT of ``ledger`` under ``timing`` ('serial' or 'epochs').
 
-    Rounds start from every debit accepted and repeat until the accepted set
-    is unchanged; each round is one shuffle by account and one ordered fold,
-    checkpointed.  Any start reaches the same (sequential) answer; this one
-    needs fewer rounds on typical ledgers.  A round is compared with the one
-    before by a fingerprint of the accepted set, and an equal fingerprint is
-    confirmed row by row before stopping.  Returns one row per DEBIT with
-    account, account_to_credit, amount, day, balance_after and accepted.
+    Round 1 folds every account with credits from a starting guess (every
+    debit accepted).  An account's fold depends only on its own rows and the
+    credits it receives, so a later round re-folds only the recipients of
+    debits whose decision just flipped; when no decision flips, the decisions
+    are a fixpoint, which is the sequential answer.  Rounds shrink as the
+    answer settles, and each round's decisions are checkpointed.
+
+    Returns one row per DEBIT with account, account_to_credit, amount, day,
+    balance_after and accepted.
     """
     spark = ledger.sparkSession
     ensure_checkpoint_dir(spark)
     own = _account_events(ledger, timing).checkpoint(eager=True)
     order = (["t", "pos_t", "log_offset", "origin_rank", "sub"] if timing == "serial"
              else ["t", "kind", "pos_t", "log_offset", "origin_rank", "sub"])
+    fold = _fold_accounts(timing)
     decided = own.where(F.col("is_debit")).select(
         *DEBIT_KEY, F.col("acct").alias("account"), F.col("atc").alias("account_to_credit"), "amount", "day",
         "pos_t", "log_offset", "origin_rank", F.lit(None).cast("bigint").alias("balance_after"),
         F.lit(start_accepted).alias("accepted"))
-    last_mark = _fingerprint(decided) if start_accepted else (0, None)
-    previous, rounds = decided, 0
+    to_fold = None  # accounts to fold this round; None means all of them
+    rounds = 0
     while True:
         rounds += 1
         events = own.unionByName(_incoming(decided, timing))
-        decisions = sorted_by_key(events, "acct", order).mapInPandas(_fold_accounts(timing), _DECISION) \
-            .checkpoint(eager=True)
-        mark = _fingerprint(decisions)
-        _log.info("%s settlement round %d: %d accepted", timing, rounds, mark[0])
-        if mark == last_mark:
-            changed = decisions.alias("n").join(previous.alias("p"), DEBIT_KEY).where(
-                F.col("n.accepted") != F.col("p.accepted")).count()
-            if changed == 0:
-                return decisions.withColumn("amount", F.col("amount").cast("int")).withColumn(
-                    "day", F.col("day").cast("int"))
+        if to_fold is not None:
+            events = events.join(to_fold, "acct", "left_semi")
+        new = sorted_by_key(events, "acct", order).mapInPandas(fold, _DECISION).checkpoint(eager=True)
+        prev = decided.select(*DEBIT_KEY, F.col("accepted").alias("_prev"))
+        flipped = new.join(prev, DEBIT_KEY).where(F.col("accepted") != F.col("_prev"))
+        next_fold = (flipped.where(F.col("account_to_credit") != F.col("account"))
+                     .select(F.col("account_to_credit").alias("acct")).distinct().checkpoint(eager=True))
+        if to_fold is None:
+            decided = new
+        else:
+            kept = decided.join(to_fold, decided["account"] == to_fold["acct"], "left_anti")
+            decided = kept.unionByName(new).checkpoint(eager=True)
+        n_next = next_fold.count()
+        _log.info("%s settlement round %d: %d accounts to fold again", timing, rounds, n_next)
+        if n_next == 0:
+            return decided.withColumn("amount", F.col("amount").cast("int")).withColumn(
+                "day", F.col("day").cast("int"))
         if max_rounds is not None and rounds >= max_rounds:
             raise SettlementDidNotConverge(f"decisions still changing after {rounds} rounds")
-        previous, decided, last_mark = decisions, decisions, mark
+        to_fold = next_fold
 
 
 def deferred_decisions(debits: DataFrame) -> DataFrame:

@@ -48,12 +48,30 @@ def committed_batches(spark: SparkSession, state_dir: str) -> list[int]:
                   if n.startswith("batch="))
 
 
+def _snapshots(spark: SparkSession, state_dir: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in fs.list_names(spark, f"{state_dir}/_snapshots")
+                  if n.startswith("batch="))
+
+
 def _read_committed(spark: SparkSession, state_dir: str, table: str, below: int | None = None) -> DataFrame | None:
-    batches = [b for b in committed_batches(spark, state_dir) if below is None or b < below]
-    if not batches:
+    """Rows of ``table`` from committed batches below ``below``: the latest snapshot plus later batches."""
+    snaps = [b for b in _snapshots(spark, state_dir) if below is None or b < below]
+    start = snaps[-1] if snaps and table in ("balances", "seen") else None
+    batches = [b for b in committed_batches(spark, state_dir)
+               if (below is None or b < below) and (start is None or b > start)]
+    parts = []
+    if start is not None:
+        parts.append(spark.read.parquet(f"{state_dir}/snapshot/batch={start}/{table}")
+                     .withColumn("batch", F.lit(start)))
+    if batches:
+        paths = [f"{state_dir}/{table}/batch={b}" for b in batches]
+        parts.append(spark.read.option("basePath", f"{state_dir}/{table}").parquet(*paths))
+    if not parts:
         return None
-    paths = [f"{state_dir}/{table}/batch={b}" for b in batches]
-    return spark.read.option("basePath", f"{state_dir}/{table}").parquet(*paths)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out
 
 
 def balance_table(spark: SparkSession, state_dir: str, below: int | None = None) -> DataFrame | None:
@@ -65,8 +83,25 @@ def balance_table(spark: SparkSession, state_dir: str, below: int | None = None)
         "account", "b.balance", "b.n_updates")
 
 
-def process_ledger_batch(batch: DataFrame, batch_id: int, state_dir: str, settle: bool = False) -> None:
-    """Apply one micro-batch of raw ledger rows to the balance state in ``state_dir``."""
+def compact_state(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Fold balances and seen keys of batches up to ``batch_id`` into one snapshot.
+
+    Later batches then read the snapshot plus the batches after it, so the
+    per-batch cost stops growing with the number of batches.
+    """
+    base = f"{state_dir}/snapshot/batch={batch_id}"
+    balance_table(spark, state_dir, below=batch_id + 1).write.mode("overwrite").parquet(f"{base}/balances")
+    _read_committed(spark, state_dir, "seen", below=batch_id + 1).select(*KEY) \
+        .write.mode("overwrite").parquet(f"{base}/seen")
+    fs.write_marker(spark, f"{state_dir}/_snapshots/batch={batch_id}")
+
+
+def process_ledger_batch(batch: DataFrame, batch_id: int, state_dir: str, settle: bool = False,
+                         compact_every: int = 50) -> None:
+    """Apply one micro-batch of raw ledger rows to the balance state in ``state_dir``.
+
+    Every ``compact_every`` batches the state is compacted into a snapshot.
+    """
     spark = batch.sparkSession
     rows = first_per_key(batch, KEY, ["log_offset"])
     seen = _read_committed(spark, state_dir, "seen", below=batch_id)
@@ -102,6 +137,8 @@ def process_ledger_batch(batch: DataFrame, batch_id: int, state_dir: str, settle
         new_keys.write.mode("overwrite").parquet(f"{state_dir}/seen/batch={batch_id}")
         fs.write_marker(spark, f"{state_dir}/_committed/batch={batch_id}")
         out.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_state(spark, state_dir, batch_id)
     finally:
         rows.unpersist()
 
@@ -127,10 +164,10 @@ def _with_batch_credits(latest: DataFrame, out: DataFrame, opening: DataFrame |
 
 
 def run_ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
-                      settle: bool = False, max_files: int | None = None) -> None:
+                      settle: bool = False, max_files: int | None = None, compact_every: int = 50) -> None:
     """Run the ledger stream over everything available and stop (resumable from ``checkpoint``)."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_ledger_batch(batch, batch_id, state_dir, settle)
+        process_ledger_batch(batch, batch_id, state_dir, settle, compact_every)
     run_until_caught_up(ledger_stream(spark, tables_dir, max_files).writeStream.foreachBatch(each), checkpoint)
 
 

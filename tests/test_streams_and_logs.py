@@ -52,6 +52,17 @@ def test_balance_stream_survives_restart(spark, sf0001, tmp_path):
         settlement.running_balance(spark, sf0001).select("origin", "source", "seq", "balance"), running.columns)
 
 
+def test_compacted_state_gives_same_balances(spark, sf0001, tmp_path):
+    landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for part in range(4):
+        _land(spark, sf0001, landing, part)
+    stream_balances.run_ledger_stream(spark, landing, state, ckpt, max_files=1, compact_every=2)
+    assert stream_balances._snapshots(spark, state) == [2]
+    got = _rows(stream_balances.balance_table(spark, state), ["account", "balance", "n_updates"])
+    want = _rows(settlement.account_balances(spark, sf0001), ["account", "balance", "n_rows"])
+    assert got == want
+
+
 def test_retried_ledger_batch_counts_once(spark, sf0001, tmp_path):
     state = str(tmp_path / "state")
     payments, postings = read_logs(spark, sf0001)
