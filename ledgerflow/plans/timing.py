@@ -24,12 +24,13 @@ from __future__ import annotations
 
 import logging
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import is_exact
+from ledgerflow.operators.credit_fold import FoldState, fold_segment
 from ledgerflow.operators.fold import sorted_by_key
 from ledgerflow.operators.running import running_sums
 from ledgerflow.plans.ledger import build_ledger, read_logs
@@ -68,9 +69,6 @@ _DECISION = T.StructType([
     T.StructField("log_offset", T.LongType()), T.StructField("origin_rank", T.IntegerType()),
     T.StructField("balance_after", T.LongType()), T.StructField("accepted", T.BooleanType())])
 
-_EVENT_COLUMNS = ("acct", "t", "kind", "v", "is_debit", "self_pay", "amount", "origin", "source", "seq", "atc",
-                  "day", "pos_t", "log_offset", "origin_rank")
-
 
 def _fold_accounts(timing: str):
     """Per-partition fold: walk each account's events in order and decide its debits.
@@ -80,41 +78,41 @@ def _fold_accounts(timing: str):
     accepted when the balance after it is >= 0; its credit lands on the payer
     when rejected (or when it pays itself): right away under serial timing, at
     the end of its day under epoch timing.  Each decided debit is emitted with
-    what the next round needs to place its credit.
+    what the next round needs to place its credit.  An account may continue
+    into the next Arrow batch, so its fold state is carried across batches.
     """
     serial = timing == "serial"
     names = [f.name for f in _DECISION.fields]
     dtypes = {"seq": "int64", "amount": "int64", "day": "int64", "pos_t": "int64", "log_offset": "int64",
               "origin_rank": "int32", "balance_after": "int64", "accepted": "bool"}
+    carried = ["origin", "source", "seq", "acct", "atc", "amount", "day", "pos_t", "log_offset", "origin_rank"]
 
     def run(batches):
-        acct, bal, pending = None, 0, []
+        acct_now, state = None, FoldState()
         for pdf in batches:
-            out = []
-            for (a, t, kind, v, is_debit, self_pay, amount, origin, source, seq, atc, day, pos_t, log_offset,
-                 origin_rank) in zip(*[pdf[c].tolist() for c in _EVENT_COLUMNS]):
-                if a != acct:
-                    acct, bal, pending = a, 0, []
-                if pending:
-                    keep = []
-                    for land, amt in pending:
-                        if land <= t:
-                            bal += amt
-                        else:
-                            keep.append((land, amt))
-                    pending = keep
-                bal += v
-                if kind == 1 and is_debit:
-                    ok = bal >= 0
-                    out.append((origin, source, seq, a, atc, amount, day, pos_t, log_offset, origin_rank, bal, ok))
-                    if self_pay or not ok:
-                        if serial:
-                            bal += amount
-                        else:
-                            pending.append((t + 1, amount))
-            if out:
-                frame = pd.DataFrame(out, columns=names)
-                yield frame.astype(dtypes)
+            n = len(pdf)
+            if n == 0:
+                continue
+            acct = pdf["acct"].to_numpy(dtype=object)
+            t = pdf["t"].to_numpy(dtype=np.int64)
+            v = pdf["v"].to_numpy(dtype=np.int64)
+            own = ((pdf["kind"] == 1) & pdf["is_debit"].fillna(False).astype(bool)).to_numpy(dtype=bool)
+            self_pay = pdf["self_pay"].fillna(False).to_numpy(dtype=bool)
+            amount = pdf["amount"].fillna(0).to_numpy(dtype=np.int64)
+            starts = np.concatenate(([0], np.flatnonzero(acct[1:] != acct[:-1]) + 1))
+            ends = np.append(starts[1:], n)
+            bal_after = np.zeros(n, dtype=np.int64)
+            ok = np.zeros(n, dtype=bool)
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                if acct[a] != acct_now:
+                    acct_now, state = acct[a], FoldState()
+                bal_after[a:b], ok[a:b], state = fold_segment(t[a:b], v[a:b], own[a:b], self_pay[a:b],
+                                                              amount[a:b], serial, state)
+            if own.any():
+                out = pdf.loc[own, carried].rename(columns={"acct": "account", "atc": "account_to_credit"})
+                out["balance_after"] = bal_after[own]
+                out["accepted"] = ok[own]
+                yield out.astype(dtypes)[names]
 
     return run
 
