@@ -157,7 +157,10 @@ def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = Non
     credits it receives, so a later round re-folds only the recipients of
     debits whose decision just flipped; when no decision flips, the decisions
     are a fixpoint, which is the sequential answer.  Rounds shrink as the
-    answer settles, and each round's decisions are checkpointed.
+    answer settles.  Round 1's decisions are written once; each later round
+    rewrites only a patch holding the latest decisions of the accounts folded
+    since, so a round's writes grow with the accounts it re-folds, not with
+    the ledger.
 
     Returns one row per DEBIT with account, account_to_credit, amount, day,
     balance_after and accepted.
@@ -168,14 +171,16 @@ def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = Non
     order = (["t", "pos_t", "log_offset", "origin_rank", "sub"] if timing == "serial"
              else ["t", "kind", "pos_t", "log_offset", "origin_rank", "sub"])
     fold = _fold_accounts(timing)
-    decided = own.where(F.col("is_debit")).select(
+    base = own.where(F.col("is_debit")).select(
         *DEBIT_KEY, F.col("acct").alias("account"), F.col("atc").alias("account_to_credit"), "amount", "day",
         "pos_t", "log_offset", "origin_rank", F.lit(None).cast("bigint").alias("balance_after"),
         F.lit(start_accepted).alias("accepted"))
+    patch, covered = None, None  # latest decisions of re-folded accounts, and those accounts
     to_fold = None  # accounts to fold this round; None means all of them
     rounds = 0
     while True:
         rounds += 1
+        decided = _patched(base, patch, covered)
         events = own.unionByName(_incoming(decided, timing))
         if to_fold is not None:
             events = events.join(to_fold, "acct", "left_semi")
@@ -185,20 +190,31 @@ def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = Non
         next_fold = (flipped.where(F.col("account_to_credit") != F.col("account"))
                      .select(F.col("account_to_credit").alias("acct")).distinct().checkpoint(eager=True))
         if to_fold is None:
-            decided = new
+            base = new
+        elif patch is None:
+            patch, covered = new, to_fold
         else:
-            kept = decided.join(to_fold, decided["account"] == to_fold["acct"], "left_anti")
-            decided = kept.unionByName(new).checkpoint(eager=True)
+            kept = patch.join(to_fold, patch["account"] == to_fold["acct"], "left_anti")
+            patch = kept.unionByName(new).checkpoint(eager=True)
+            covered = covered.unionByName(to_fold).distinct().checkpoint(eager=True)
         n_next = next_fold.count()
         _log.info("%s settlement round %d: %d accounts to fold again", timing, rounds, n_next)
         if n_next == 0:
-            return decided.withColumn("amount", F.col("amount").cast("int")).withColumn(
+            return _patched(base, patch, covered).withColumn("amount", F.col("amount").cast("int")).withColumn(
                 "day", F.col("day").cast("int"))
         if max_rounds is not None and rounds >= max_rounds:
             raise SettlementDidNotConverge(f"decisions still changing after {rounds} rounds")
         to_fold = next_fold
 
 
+def _patched(base: DataFrame, patch: DataFrame | None, covered: DataFrame | None) -> DataFrame:
+    """Current decisions: ``base`` except for the accounts in ``covered``, whose rows come from ``patch``."""
+    if patch is None:
+        return base
+    kept = base.join(covered, base["account"] == covered["acct"], "left_anti")
+    return kept.unionByName(patch)
+
+
 def deferred_decisions(debits: DataFrame) -> DataFrame:
     return debits.withColumn("balance_after", F.col("base")).withColumn("accepted", F.col("base") >= 0)
 
