@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import utc_ts
 from ledgerflow.operators.fold import keyed_fold
 from ledgerflow.operators.running import floored_running_sum
-from ledgerflow.plans import settlement, upkeep
+from ledgerflow.plans import settlement, timing, upkeep
 from ledgerflow.plans.ledger import LOG_ORDER, build_ledger, read_logs
 from ledgerflow.sources.logs import publish_version, read_log
 from ledgerflow.sources.tables import read_table
@@ -137,3 +137,21 @@ def test_general_fold_equals_closed_form(spark, sf0001):
                          lambda state, v: max(0, state + v), "state")
     cols = ["origin", "source", "seq", "state"]
     assert _rows(closed, cols) == _rows(general, cols)
+
+
+def test_stream_settlement_equals_epochs_of_its_batches(spark, sf0001, tmp_path):
+    """Settling per micro-batch equals epoch settlement whose epochs are those batches."""
+    landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for part in range(4):
+        _land(spark, sf0001, landing, part)
+    stream_balances.run_ledger_stream(spark, landing, state, ckpt, settle=True, max_files=1)
+    debits = stream_balances.read_rows(spark, state).where(F.col("type") == "DEBIT")
+    got = _rows(debits.select("origin", "source", "seq", F.col("balance").alias("balance_after"), "accepted"),
+                ["origin", "source", "seq", "balance_after", "accepted"])
+    ledger = build_ledger(*read_logs(spark, sf0001))
+    batch = F.lit(len(CUTS))
+    for i, cut in reversed(list(enumerate(CUTS))):
+        batch = F.when(F.col("arrived_at") < utc_ts(cut), F.lit(i)).otherwise(batch)
+    want = timing.settle_fixpoint(ledger.withColumn("day", batch), "epochs")
+    assert got == _rows(want, ["origin", "source", "seq", "balance_after", "accepted"])
+    assert len(got) > 0
