@@ -12,6 +12,7 @@ from ledgerflow.plans.ledger import LOG_ORDER, build_ledger, read_logs
 from ledgerflow.sources.logs import publish_version, read_log
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import balances as stream_balances
+from ledgerflow.streaming import jobs as stream_jobs
 from ledgerflow.streaming.jobs import debits_of_batch, read_debit_log
 from ledgerflow.streaming.sources import batch_sink, read_batches
 
@@ -155,3 +156,23 @@ def test_stream_settlement_equals_epochs_of_its_batches(spark, sf0001, tmp_path)
     want = timing.settle_fixpoint(ledger.withColumn("day", batch), "epochs")
     assert got == _rows(want, ["origin", "source", "seq", "balance_after", "accepted"])
     assert len(got) > 0
+
+
+def test_stream_lookups_answer_from_caught_up_balances(spark, sf0001):
+    """Once the ledger stream has caught up, each lookup gets the fold's balance; unknown accounts get null."""
+    got = {r["lookup_id"]: r["balance"] for r in stream_balances.stream_balance_lookup(spark, sf0001).collect()}
+    balances = settlement.account_balances(spark, sf0001).select(F.col("account").alias("_a"), "balance")
+    lookups = read_table(spark, sf0001, "balance_lookups")
+    want = {r["lookup_id"]: r["balance"]
+            for r in lookups.join(balances, lookups["account"] == balances["_a"], "left").collect()}
+    assert got == want
+    assert any(v is None for v in want.values()) and any(v is not None for v in want.values())
+
+
+def test_watermark_dedup_keeps_one_row_per_key_in_one_batch(spark, sf0001):
+    got = stream_jobs.stream_dedup_watermark(spark, sf0001)
+    payments = read_table(spark, sf0001, "payment_requests")
+    keys = payments.select("source", "seq").distinct()
+    assert got.count() == keys.count()
+    assert got.select("source", "seq").distinct().count() == keys.count()
+    assert payments.count() > keys.count()
