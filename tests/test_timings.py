@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import timing
-from ledgerflow.plans.ledger import build_ledger, read_logs
+from ledgerflow.plans.ledger import LOG_ORDER, build_ledger, read_logs
 from tests.models import epochs_model, ledger_rows, serial_model
 
 
@@ -79,3 +80,21 @@ def test_balance_at_time_brute_force(spark, sf0001):
         counted = [v for t, v in events.get(acct, []) if t <= q["asked_at"]] if isinstance(acct, str) else []
         want = sum(counted) if counted else None
         assert got[int(q["lookup_id"])] == want, q
+
+
+def _settled(df):
+    return {(r["origin"], r["source"], int(r["seq"])): (int(r["balance_after"]), bool(r["accepted"]))
+            for r in df.select(*timing.DEBIT_KEY, "balance_after", "accepted").collect()}
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_one_epoch_is_deferred_and_one_row_per_epoch_is_serial(spark, request, which):
+    tables = request.getfixturevalue(which)
+    ledger = build_ledger(*read_logs(spark, tables))
+    deferred = timing.deferred_decisions(timing.debits_with_base(ledger))
+    assert _settled(timing.settle_fixpoint(ledger.withColumn("day", F.lit(0)), "epochs")) == _settled(deferred)
+    # small test tables only: a global row number gives every ledger row its own epoch
+    each_row = Window.orderBy(*LOG_ORDER)
+    one_per_epoch = ledger.withColumn("day", F.row_number().over(each_row))
+    assert _settled(timing.settle_fixpoint(one_per_epoch, "epochs")) == _settled(
+        timing.settle_fixpoint(ledger, "serial"))
