@@ -23,6 +23,7 @@ its result is checkpointed to the shared checkpoint folder to cut lineage.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -348,8 +349,13 @@ def timing_policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per paying account: debits accepted under deferred, daily-epoch and serial timing."""
     ledger = build_ledger(*read_logs(spark, tables_dir))
     debits = debits_with_base(ledger)
-    daily = settle_fixpoint(ledger, "epochs").select(*DEBIT_KEY, F.col("accepted").alias("a_daily"))
-    serial = settle_fixpoint(ledger, "serial").select(*DEBIT_KEY, F.col("accepted").alias("a_serial"))
+    # The two fixpoints are independent driver loops of mostly small jobs; submitting them from two
+    # threads lets one round's jobs run while the other waits on scheduling.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        runs = [pool.submit(settle_fixpoint, ledger, t) for t in ("epochs", "serial")]
+        daily_decisions, serial_decisions = [r.result() for r in runs]
+    daily = daily_decisions.select(*DEBIT_KEY, F.col("accepted").alias("a_daily"))
+    serial = serial_decisions.select(*DEBIT_KEY, F.col("accepted").alias("a_serial"))
     j = deferred_decisions(debits).join(daily, DEBIT_KEY).join(serial, DEBIT_KEY)
     return j.groupBy("account").agg(
         F.count(F.lit(1)).alias("n_debits"),
