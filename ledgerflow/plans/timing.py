@@ -184,12 +184,15 @@ def settle_fixpoint(ledger: DataFrame, timing: str, max_rounds: int | None = Non
         prev = decided.select(*DEBIT_KEY, F.col("accepted").alias("_prev"))
         flipped = new.join(prev, DEBIT_KEY).where(F.col("accepted") != F.col("_prev"))
         next_fold = (flipped.where(F.col("account_to_credit") != F.col("account"))
-                     .select(F.col("account_to_credit").alias("acct")).distinct().checkpoint(eager=True))
+                     .select(F.col("account_to_credit").alias("acct")).distinct())
         if to_fold is None:
-            decided = new
+            next_fold, decided = next_fold.checkpoint(eager=True), new
         else:
             kept = decided.join(to_fold, decided["account"] == to_fold["acct"], "left_anti")
-            decided = kept.unionByName(new).checkpoint(eager=True)
+            # both depend only on this round's decisions: run the two writes side by side
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                runs = [pool.submit(df.checkpoint, True) for df in (next_fold, kept.unionByName(new))]
+                next_fold, decided = [r.result() for r in runs]
         n_next = next_fold.count()
         _log.info("%s settlement round %d: %d accounts to fold again", timing, rounds, n_next)
         if n_next == 0:
