@@ -15,9 +15,12 @@ Decisions are found as a fixpoint.  Start from a guess (all accepted), compute
 credits from the guess, recompute every decision, and repeat until nothing
 changes.  A decision depends only on credits landing before it, so after round
 k the first k "layers" of the dependency order are final; any fixpoint is the
-sequential answer.  Each round is one distributed pass over the debits and
-their credits only (an as-of running sum, split by day for hot accounts), and
-its result is checkpointed to the shared checkpoint folder to cut lineage.
+sequential answer.  Each round shuffles the accounts still to decide by
+account and folds each one in log order together with the credits it receives
+(``operators.credit_fold``: own reversals resolve within the fold, so only
+cross-account credits wait for the next round); its result is checkpointed to
+the shared checkpoint folder to cut lineage.  Deferred timing needs no rounds:
+its decisions are the running sum alone, split by day for hot accounts.
 """
 
 from __future__ import annotations
