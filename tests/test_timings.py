@@ -98,3 +98,17 @@ def test_one_epoch_is_deferred_and_one_row_per_epoch_is_serial(spark, request, w
     one_per_epoch = ledger.withColumn("day", F.row_number().over(each_row))
     assert _settled(timing.settle_fixpoint(one_per_epoch, "epochs")) == _settled(
         timing.settle_fixpoint(ledger, "serial"))
+
+
+def test_fold_state_carries_across_arrow_batches(spark, sf0001):
+    """Accounts cut across many small Arrow batches are decided as with whole batches."""
+    ledger = build_ledger(*read_logs(spark, sf0001))
+    want = {t: _settled(timing.settle_fixpoint(ledger, t)) for t in ("serial", "epochs")}
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "37")
+    try:
+        got = {t: _settled(timing.settle_fixpoint(ledger, t)) for t in ("serial", "epochs")}
+    finally:
+        spark.conf.set(key, before)
+    assert got == want
