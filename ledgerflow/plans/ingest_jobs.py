@@ -250,7 +250,7 @@ lines AS (
          regexp_replace(regexp_extract(value, pat, 4), '^"(.*)"$', '\\1') AS ts_t
   FROM lines
 ), dog_lines AS (
-  SELECT *, COALESCE(shaped AND regexp_matches(id_t, '^-?[0-9]{1,18}$') AND length(name) > 0 AND length(breed) > 0
+  SELECT *, COALESCE(shaped AND regexp_matches(id_t, '^-?[0-9]+$') AND TRY_CAST(id_t AS BIGINT) IS NOT NULL AND length(name) > 0 AND length(breed) > 0
                      AND regexp_matches(ts_t, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
                      AND try_strptime(ts_t, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS good
   FROM g

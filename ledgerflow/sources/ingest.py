@@ -23,7 +23,9 @@ def _json_object(text: str) -> Column:
     """The text parsed as one JSON object, or null when it is not exactly one complete object."""
     parsed = F.expr(f"try_parse_json({text})")
     is_object = F.expr(f"schema_of_variant(try_parse_json({text}))").startswith("OBJECT")
-    whole = F.rtrim(F.col(text)).endswith("}") & F.ltrim(F.col(text)).startswith("{")
+    # A second value or trailing text may parse alone or inside one of these wrappers, never inside both.
+    whole = F.expr(f"try_parse_json(concat('[', {text}, ']')) IS NOT NULL "
+                   f"AND try_parse_json(concat('{{\"v\":', {text}, '}}')) IS NOT NULL")
     return F.when(is_object & whole, parsed)
 
 
@@ -103,7 +105,7 @@ TS_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 def parse_dog_lines(raw: DataFrame) -> DataFrame:
     """Parse dogs CSV lines (id,name,breed,timestamp); ``good`` marks lines that meet every rule.
 
-    A good line has exactly four fields, a decimal integer id, non-empty name
+    A good line has exactly four fields, a decimal integer id within 64 bits, non-empty name
     and breed, and a 'yyyy-MM-dd HH:mm:ss' UTC timestamp.
     """
     lines = raw.where(F.col("topic") == DOGS_TOPIC)
@@ -116,7 +118,7 @@ def parse_dog_lines(raw: DataFrame) -> DataFrame:
 
     parsed = lines.select("log_offset", "value", shape_ok.alias("_shape"), field(0).alias("_id"),
                           field(1).alias("name"), field(2).alias("breed"), field(3).alias("_ts"))
-    shaped = (F.col("value").isNotNull() & F.col("_shape") & F.col("_id").rlike(r"^-?[0-9]{1,18}$")
+    shaped = (F.col("value").isNotNull() & F.col("_shape") & F.col("_id").rlike(r"^-?[0-9]+$") & F.col("_id").try_cast("bigint").isNotNull()
               & (F.length("name") > 0) & (F.length("breed") > 0) & F.col("_ts").rlike(TS_TEXT))
     parsed = parsed.withColumn("_ok", F.coalesce(shaped, F.lit(False)))
     parsed = parsed.withColumn("ts", F.when(F.col("_ok"), F.expr(
@@ -124,7 +126,7 @@ def parse_dog_lines(raw: DataFrame) -> DataFrame:
     good = F.col("_ok") & F.col("ts").isNotNull()
     return parsed.select(
         "log_offset", "value", good.alias("good"),
-        F.when(good, F.col("_id").cast("bigint")).alias("id"),
+        F.when(good, F.col("_id").try_cast("bigint")).alias("id"),
         F.when(good, F.col("name")).alias("name"), F.when(good, F.col("breed")).alias("breed"),
         F.when(good, F.col("ts")).alias("ts"),
         F.when(F.col("value").isNull(), "null_value").when(~good, "bad_csv").alias("reason"))

@@ -27,44 +27,44 @@ def stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_debits(payments: DataFrame) -> DataFrame:
-    """Payments as DEBIT transactions keyed by the record key; invalid payments are dropped."""
-    return payments.where(payment_reason().isNull()).select(
+    """Payments as DEBIT transactions keyed by the record key; ``reason`` says why one is invalid, else null."""
+    return payments.select(
         "log_offset", "source", "seq", "arrived_at", "account", "amount",
-        F.col("to_account").alias("account_to_credit"), "reference", "description", F.lit("DEBIT").alias("type"))
+        F.col("to_account").alias("account_to_credit"), "reference", "description", F.lit("DEBIT").alias("type"),
+        payment_reason().alias("reason"))
 
 
 def debits_of_batch(batch: DataFrame) -> DataFrame:
-    """One micro-batch of payments: first landing per (source, seq), then debits."""
+    """One micro-batch of payments: first landing per (source, seq), valid or not."""
     return to_debits(first_per_key(batch, ["source", "seq"], ["log_offset"]))
 
 
+def read_landings(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The log as one row per (source, seq), the first landing across batches, with its ``reason``."""
+    return first_per_key(read_batches(spark, log_dir), ["source", "seq"], ["log_offset"])
+
+
 def read_debit_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The debit log as one row per (source, seq): the first landing wins across batches too."""
-    return first_per_key(read_batches(spark, log_dir), ["source", "seq"], ["log_offset"]).select(*DEBIT_COLUMNS)
+    """The debits: first landings that are valid, so a valid retry never replaces an invalid first landing."""
+    return read_landings(spark, log_dir).where("reason IS NULL").select(*DEBIT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The first landings that are no valid payment, with the reason."""
+    return read_landings(spark, log_dir).where("reason IS NOT NULL")
 
 
 def debit_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the payments stream into DEBIT transactions appended to the transactions log.
 
-    Invalid payments go to a quarantine log; both sinks are written per batch id,
-    so a restart from the checkpoint neither loses nor repeats a batch.
+    Valid and quarantined landings share one log, written per batch id under one
+    marker: both become visible together, and a restart from the checkpoint
+    neither loses nor repeats a batch.
     """
     run_dir = new_run_dir(spark, "debit_processor")
-    log_dir, quarantine_dir = f"{run_dir}/transactions", f"{run_dir}/quarantine"
-    debit_sink = batch_sink(log_dir, "debit-processor", debits_of_batch)
-    bad_sink = batch_sink(quarantine_dir, "debit-processor", lambda b: first_per_key(
-        b, ["source", "seq"], ["log_offset"]).withColumn("reason", payment_reason()).where(F.col("reason").isNotNull()))
-
-    def both(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            bad_sink(batch, batch_id)
-            debit_sink(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_until_caught_up(stream_table(spark, tables_dir, "payment_requests").writeStream.foreachBatch(both),
-                        f"{run_dir}/checkpoint")
+    log_dir = f"{run_dir}/transactions"
+    run_until_caught_up(stream_table(spark, tables_dir, "payment_requests").writeStream.foreachBatch(
+        batch_sink(log_dir, "debit-processor", debits_of_batch)), f"{run_dir}/checkpoint")
     return read_debit_log(spark, log_dir)
 
 
@@ -133,7 +133,7 @@ def sql_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_watermark(spark: SparkSession, tables_dir: str, delay: str = "7 days") -> DataFrame:
-    """Drop repeated payment records keeping bounded state: copies later than ``delay`` may pass."""
+    """Drop repeated payment records keeping bounded state; rows behind the watermark are dropped."""
     run_dir = new_run_dir(spark, "stream_dedup_watermark")
     s = stream_table(spark, tables_dir, "payment_requests").withWatermark("ts", delay) \
         .dropDuplicatesWithinWatermark(["source", "seq"])

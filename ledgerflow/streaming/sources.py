@@ -20,14 +20,17 @@ from ledgerflow.sources import fs
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landed table read as a stream under its declared schema.
 
-    The table is either a folder ``<dir>/<name>`` of Parquet files that grows
-    over time, or a single file ``<dir>/<name>.parquet``.
+    The table is a folder of Parquet files that may grow over time, named
+    ``<dir>/<name>`` or ``<dir>/<name>.parquet``, or a single file of the latter name.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if fs.exists(spark, f"{tables_dir}/{name}"):
-        return reader.parquet(f"{tables_dir}/{name}")
+    for folder in (f"{tables_dir}/{name}", f"{tables_dir}/{name}.parquet"):
+        if fs.is_folder(spark, folder):
+            return reader.parquet(folder)
+    if not fs.exists(spark, f"{tables_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"no table {name} in {tables_dir}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
