@@ -22,6 +22,11 @@ def approx_distinct(col: str | Column, rsd: float) -> Column:
     return F.approx_count_distinct(col, rsd)
 
 
+def approx_distinct_small(col: str | Column, log_buckets: int = 12) -> Column:
+    """Distinct count whose buffer stays small for keys with few values; 12 gives a relative error near 1.6%."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(log_buckets)))
+
+
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with their exact counts.
 

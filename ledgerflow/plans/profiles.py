@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import utc_date
-from ledgerflow.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from ledgerflow.operators.sketches import approx_distinct, approx_distinct_small, approx_quantiles, heavy_hitters
 from ledgerflow.plans.ledger import build_ledger, payment_reason, read_logs, unique_payments
 from ledgerflow.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def approx_counterparty_counts(spark: SparkSession, tables_dir: str) -> DataFram
     """Per payer: exact payment count and an estimate of distinct recipients."""
     p = _debit_payments(spark, tables_dir)
     return p.groupBy("account").agg(F.count(F.lit(1)).alias("n_payments"),
-                                    approx_distinct("to_account", 0.02).alias("approx_recipients"))
+                                    approx_distinct_small("to_account").alias("approx_recipients"))
 
 
 def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

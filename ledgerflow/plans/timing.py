@@ -271,7 +271,6 @@ def settle_epochs_into(ledger: DataFrame, store_dir: str, max_rounds: int | None
     if not days:
         return
     decided = settle_fixpoint(ledger, "epochs", max_rounds)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = decided.select(*DEBIT_KEY, F.lit(0).alias("phase"), "account", "amount", "account_to_credit",
                           F.lit("DEBIT").alias("type"), "balance_after", "accepted", "day")
     write_parquet(rows.unionByName(credits_of(decided)), f"{store_dir}/ledger", mode="append_overwrite",

@@ -58,7 +58,7 @@ def ordered_partitioned_write(df: DataFrame, path: str, part_col: str, order: li
     of one partition's order, so a hot key's partition is written by several
     tasks; file names follow task order, which follows row order.
     """
-    n = tasks or df.sparkSession.sparkContext.defaultParallelism
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, F.col(part_col), *[F.col(c) for c in order])
        .sortWithinPartitions(part_col, *order)
        .write.mode("error").partitionBy(part_col).parquet(path))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None) -> None:
-    # "append_overwrite": replace only the partitions being written (needs dynamic overwrite mode)
+    # "append_overwrite": replace only the partitions being written
     if partition_by:
         # Range partitioning on the folder columns (then a row hash) gives each task a
         # contiguous slice of folders, so a folder gets few files and a large one is
@@ -24,6 +24,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer = df.write.mode("overwrite" if mode == "append_overwrite" else mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if mode == "append_overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
