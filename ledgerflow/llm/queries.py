@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (jaccard_join, language_id, license_scan, mixing, packing, quality_rules, vector_search,
-                            warc)
+from ledgerflow.llm import (chat_format, jaccard_join, language_id, license_scan, mixing, ngram_model, packing,
+                            quality_rules, vector_search, warc)
 from ledgerflow.llm.common import stored
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
@@ -73,3 +73,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all others."""
     return vector_search.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the documents that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = ngram_model.train(docs.where(_part(7) != 2))
+    return ngram_model.score(docs, model).select(
+        "doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long")
+        .alias("train_tokens"), "base_score", "score", "perplexity")
+
+
+def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roles recovered for every conversation turn, and the turn in canonical form."""
+    turns = read_table(spark, tables_dir, "conversations")
+    learned = F.coalesce(F.crc32(F.col("conv_id").cast("string").cast("binary")) % 5 != 0, F.lit(True))
+    return chat_format.parse_transcripts(turns, chat_format.fit(turns.where(learned)))
