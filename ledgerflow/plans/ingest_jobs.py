@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import is_exact, utc_ts
@@ -175,6 +175,27 @@ def avro_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "reference", "description", "type")
 
 
+def record_versions(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every distinct version of each dog, numbered by time, with the period in which it was valid.
+
+    At equal times the relational row comes first, then changes by log_offset; a late change takes its place by time.
+    """
+    fields = ["id", "name", "breed", "ts"]
+    rows = table.select(*fields, F.struct(F.lit(0).alias("origin"), F.lit(0).cast("long").alias("log_offset")).alias("place"))
+    rows = rows.union(changes.select(*fields, F.struct(F.lit(1).alias("origin"), "log_offset")))
+    by_time = Window.partitionBy("id").orderBy("ts", "place")
+    return rows.groupBy(*fields).agg(F.min("place").alias("place")).select(
+        "id", F.row_number().over(by_time).cast("long").alias("version_no"), "name", "breed",
+        F.col("ts").alias("valid_from"), F.lead("ts").over(by_time).alias("valid_to"))
+
+
+def dog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep all versions of the dogs table and of the changes sent as CSV, written as one history table."""
+    changes = parse_dog_lines(read_table(spark, tables_dir, "raw_messages")).where("good")
+    return write_and_read(record_versions(read_table(spark, tables_dir, "dogs"), changes),
+                          f"{new_run_dir(spark, 'dog_history')}/history")
+
+
 # SQL statements of the ingest results that SQL can state (DuckDB dialect).
 JDBC_INCREMENTAL_SQL = """
 SELECT id, name, breed, ts FROM dogs
@@ -272,6 +293,16 @@ SELECT id, name, breed, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY src DESC, log_offset DESC NULLS LAST) AS rn FROM merged
 ) WHERE rn = 1"""
 
+DOG_HISTORY_SQL = "WITH " + DOG_LINES_CTES + """, versions AS (
+  SELECT id, name, breed, ts, min(place) AS place FROM (
+    SELECT id, name, breed, ts, -1 AS place FROM dogs
+    UNION ALL
+    SELECT CAST(id_t AS BIGINT), name, breed, timezone('UTC', strptime(ts_t, '%Y-%m-%d %H:%M:%S')), log_offset
+    FROM dog_lines WHERE good) GROUP BY ALL
+)
+SELECT id, row_number() OVER w AS version_no, name, breed, ts AS valid_from, lead(ts) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY ts, place)"""
+
 BAD_RECORD_SUMMARY_SQL = "WITH " + DECODED_CTES + ", " + DOG_LINES_CTES + """, bad AS (
   SELECT topic, reason, log_offset FROM decoded WHERE reason IS NOT NULL
   UNION ALL

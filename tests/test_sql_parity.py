@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import (ingest_jobs, ledger_sql, lookups, profiles, quality, quality_sql, reports,
+from ledgerflow.plans import (corrections, ingest_jobs, ledger_sql, lookups, profiles, quality, quality_sql, reports,
                               reports_sql, settlement, upkeep)
 from ledgerflow.streaming import balances as stream_balances
 from ledgerflow.streaming import jobs as stream_jobs
@@ -53,6 +53,10 @@ CASES = {
     "csv_ingest": (ingest_jobs.csv_ingest, ingest_jobs.CSV_INGEST_SQL),
     "dog_upsert": (ingest_jobs.dog_upsert, ingest_jobs.DOG_UPSERT_SQL),
     "bad_record_summary": (ingest_jobs.bad_record_summary, ingest_jobs.BAD_RECORD_SUMMARY_SQL),
+    "dog_history": (ingest_jobs.dog_history, ingest_jobs.DOG_HISTORY_SQL),
+    "payment_status": (corrections.payment_status, corrections.PAYMENT_STATUS_SQL),
+    "balance_restatements": (corrections.balance_restatements, corrections.BALANCE_RESTATEMENTS_SQL),
+    "misspelt_account_repair": (corrections.misspelt_account_repair, corrections.MISSPELT_ACCOUNT_REPAIR_SQL),
     "stream_scan": (stream_jobs.stream_scan, stream_jobs.STREAM_SCAN_SQL),
     "debit_processor": (stream_jobs.debit_processor, stream_jobs.DEBIT_PROCESSOR_SQL),
     "write_through": (stream_jobs.write_through, stream_jobs.DEBIT_PROCESSOR_SQL),
@@ -67,7 +71,8 @@ CASES = {
 LEDGER_JOBS = ["wallet_settlement_batch", "settle_deferred", "running_balance", "account_statement",
                "settlement_audit", "first_seen_accounts", "retried_payments", "source_sequence_gaps",
                "batch_completeness", "stream_running_balance", "changelog_restore", "balance_lookup",
-               "decode_quarantine", "csv_ingest", "dog_upsert", "bad_record_summary"]
+               "decode_quarantine", "csv_ingest", "dog_upsert", "bad_record_summary",
+               "dog_history", "payment_status", "balance_restatements", "misspelt_account_repair"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
