@@ -2,8 +2,13 @@
 
 Texts become hashed counts of three-byte sequences (letters only, lower case),
 weighted by TF-IDF and scaled to unit length.  Spherical k-means gives each
-language a few centroids; a text takes the language of the most similar one
-and is rejected when even that one is too far away.
+language a few centroids; a text takes the language of the most similar one.
+
+Any text reaches some similarity because its sequences fall into buckets that
+the centroid uses too, and longer texts reach more.  What counts is therefore
+the similarity beyond this chance level, compared with what labelled texts of
+the same length, kept out of the learning, usually have.  A text is rejected
+when it has too small a part of that.
 
 Null texts and texts without a letter get ``und``, score 0 and are rejected;
 so does every text when nothing was labelled.  Ties go to the language that
@@ -31,6 +36,7 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     owner: np.ndarray
+    usual: np.ndarray
 
 
 def has_letter(text: str | None) -> bool:
@@ -65,6 +71,47 @@ def _cluster(vectors: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
     return centres
 
 
+def _centroids(vectors: np.ndarray, names: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of all languages, and the place of each one's language among the sorted names."""
+    groups = [_cluster(vectors[names == name], clusters) for name in np.unique(names)]
+    return np.vstack(groups), np.repeat(np.arange(len(groups)), [len(group) for group in groups])
+
+
+def _nearest(centroids: np.ndarray, idf: np.ndarray, counts: np.ndarray) -> tuple[int, float, float]:
+    """The most similar centroid, its similarity, and the part of it that chance does not explain.
+
+    The chance level is the mean similarity of the same counts dealt to random buckets.
+    """
+    heights = np.log1p(counts)
+    weighted = heights * idf
+    size = max(np.linalg.norm(weighted), 1e-12)
+    likeness = centroids @ weighted / size
+    best = int(np.argmax(likeness))
+    chance = min(heights.sum() * (centroids[best] @ idf) / BUCKETS / size, 0.99)
+    return best, float(likeness[best]), float((likeness[best] - chance) / (1 - chance))
+
+
+def _usual_by_length(centroids: np.ndarray, idf: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Median similarity beyond chance of texts cut to 1, 2, 4, ... sequences, as far as half of them reach."""
+    rng, lengths = np.random.default_rng(11), counts.sum(axis=1)
+    usual = []
+    for power in range(int(np.log2(max(np.median(lengths), 1))) + 1):
+        cut = [rng.multivariate_hypergeometric(row, 1 << power, method="marginals")
+               for row in counts[lengths >= 1 << power].astype(np.int64)]
+        usual.append(np.median([_nearest(centroids, idf, row)[2] for row in cut]))
+    return np.array(usual)
+
+
+def learn(names: np.ndarray, counts: np.ndarray, clusters: int = 3) -> LanguageModel:
+    """Model of labelled texts, given their languages and sequence counts."""
+    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
+    vectors = _unit(np.log1p(counts.astype(np.float32)) * idf)
+    learned = np.arange(len(counts)) % 5 != 4
+    held_out = learned if learned.all() else ~learned
+    usual = _usual_by_length(_centroids(vectors[learned], names[learned], clusters)[0], idf, counts[held_out])
+    return LanguageModel(np.unique(names).tolist(), idf, *_centroids(vectors, names, clusters), usual)
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
         rows_per_language: int = 400, clusters: int = 3) -> LanguageModel:
     """Learn centroids from a uniform sample of at most ``rows_per_language`` labelled rows per language."""
@@ -81,38 +128,36 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: gram_counts(t).astype(np.int32).tobytes() if has_letter(t) else None)
 
-    sample = ranked.select("lang", features("text").alias("grams")).where("grams IS NOT NULL").toPandas()
+    sample = ranked.select("lang", "rank", features("text").alias("grams")).where("grams IS NOT NULL").toPandas()
     if sample.empty:
-        return LanguageModel([], np.zeros(BUCKETS), np.zeros((0, BUCKETS)), np.zeros(0, dtype=int))
-    counts = np.vstack([np.frombuffer(g, dtype=np.int32) for g in sample["grams"]]).astype(np.float32)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    vectors = _unit(np.log1p(counts) * idf)
-    languages = sorted(sample["lang"].unique())
-    groups = [_cluster(vectors[(sample["lang"] == name).to_numpy()], clusters) for name in languages]
-    return LanguageModel(languages, idf, np.vstack(groups), np.repeat(np.arange(len(groups)), [len(g) for g in groups]))
+        return LanguageModel([], np.zeros(BUCKETS), np.zeros((0, BUCKETS)), np.zeros(0, dtype=int), np.zeros(1))
+    sample = sample.sort_values(["lang", "rank"])
+    counts = np.vstack([np.frombuffer(g, dtype=np.int32) for g in sample["grams"]])
+    return learn(sample["lang"].to_numpy(), counts, clusters)
 
 
 def nearest_language(model: LanguageModel, text: Column) -> Column:
-    """Struct of the predicted language and its cosine similarity, from the whole text alone."""
+    """Struct of the predicted language, its cosine similarity, and how much of the usual likeness it has."""
     shared = model
 
-    def one(value: str | None) -> tuple[str, float]:
+    def one(value: str | None) -> tuple[str, float, float]:
         if not shared.languages or not has_letter(value):
-            return UNDETERMINED, 0.0
-        likeness = shared.centroids @ _unit(np.log1p(gram_counts(value)) * shared.idf)
-        best = int(np.argmax(likeness))
-        return shared.languages[shared.owner[best]], float(np.clip(likeness[best], 0.0, 1.0))
+            return UNDETERMINED, 0.0, 0.0
+        counts = gram_counts(value)
+        best, likeness, beyond = _nearest(shared.centroids, shared.idf, counts)
+        usual = np.interp(np.log2(max(counts.sum(), 1)), np.arange(len(shared.usual)), shared.usual)
+        return shared.languages[shared.owner[best]], float(np.clip(likeness, 0.0, 1.0)), beyond / max(usual, 1e-6)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, part double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([one(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([one(t) for t in texts], columns=["lang_pred", "score", "part"])
 
     return predict(text)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", min_similarity: float = 0.05) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``rejected`` (no letters, or no centroid within reach)."""
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", least_part: float = 0.3) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``rejected``: no letters, or less than ``least_part`` of the usual likeness."""
     found = docs.withColumn("_nearest", nearest_language(model, F.col(text)))
     return (found.withColumn("lang_pred", F.col("_nearest.lang_pred")).withColumn("score", F.col("_nearest.score"))
-            .withColumn("rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_similarity))
+            .withColumn("rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("_nearest.part") < least_part))
             .drop("_nearest"))
