@@ -4,7 +4,8 @@ A text becomes its words, joined by single spaces.  Phrases are counted where
 their words stand one after another.  A short notice may hold a few edits: cut
 into one part more than the edits allowed, at least one part is intact, so
 exact searches for the parts locate the places that the bounded-error matcher
-then verifies.  The words that tell licences apart must be intact.
+then verifies.  Only the words that tell licences apart must be intact; where
+they are rare, they locate the places themselves.
 
 Null texts count as empty; texts without a find have no labels, null positions
 and score 0.  Result columns replace input columns of the same name.
@@ -22,28 +23,35 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: (wording that may hold edits, wording that must follow exactly, label)
+#: (wording that may hold edits, words that must follow exactly, wording after them that may hold edits, label)
 NOTICES = [
-    ("released under the", " mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining", " a copy", "mit"),
-    ("licensed under the apache license version", " 2 ", "apache-2"),
-    ("this work is licensed under", " cc by nc ", "cc-by-nc"),
-    ("licensed under the gnu general public license version", " 3 ", "gpl-3"),
-    ("licensed under the gnu general public license version", " 2 ", "gpl-2"),
-    ("redistribution and use in source and binary forms with or without", " modification", "bsd"),
-    ("subject to the terms of the mozilla public license", " v 2 ", "mpl-2"),
+    ("under the", " mit ", "license", "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy", "", "", "mit"),
+    ("licensed under the apache license version", " 2 ", "", "apache-2"),
+    ("this work is licensed under", " cc by nc ", "", "cc-by-nc"),
+    ("licensed under the gnu general public license version", " 3 ", "", "gpl-3"),
+    ("licensed under the gnu general public license version", " 2 ", "", "gpl-2"),
+    ("redistribution and use in source and binary forms with or without modification", "", "", "bsd"),
+    ("subject to the terms of the mozilla public license v", " 2 ", "", "mpl-2"),
 ]
 LETTERS_PER_EDIT = 15
 _SPACED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def _prepared(notice: tuple[str, str, str]):
-    wording, tail, label = notice
-    edits = len(wording) // LETTERS_PER_EDIT
+def _edits(wording: str) -> int:
+    return max(1, len(wording) // LETTERS_PER_EDIT) if wording else 0
+
+
+def _prepared(notice: tuple[str, str, str, str]):
+    wording, exact, after, label = notice
+    edits = _edits(wording)
     step = -(-len(wording) // (edits + 1))
     seeds = [(start, wording[start:start + step].encode()) for start in range(0, len(wording), step)]
-    matcher = regex.compile(b"(?b)(?: %b){e<=%d}%b" % (wording.encode(), edits, tail.encode()))
-    return seeds, matcher, len(wording) + 1, len(tail), edits, label
+    if len(exact.strip()) > 1:
+        seeds = [(len(wording), exact.encode())]
+    matcher = regex.compile(b"(?b)(?: %b){e<=%d}%b(?:%b){e<=%d}" % (
+        wording.encode(), edits, exact.encode(), after.encode(), _edits(after)))
+    return seeds, matcher, len(wording) + 1, len(exact + after), edits + _edits(after), label
 
 
 _PREPARED = [_prepared(notice) for notice in NOTICES]
