@@ -8,7 +8,7 @@ meet every shard, so neither side has to fit in one task.
 
 Vectors that are null, zero, or hold a null or non-finite component take no
 part.  Vectors of different length are never compared.  Equal vectors are one
-graph node that keeps only the smallest ids a result can need.  Scores are
+graph node that keeps only the smallest ids a result can need, each once.  Scores are
 computed in double precision on the original vectors; ties go to the smaller id.
 """
 
@@ -26,8 +26,17 @@ from ledgerflow.llm.common import stored
 LINKS = 24
 
 
+def _spread(likeness: np.ndarray, between: np.ndarray, most: int) -> np.ndarray:
+    """Marks neighbours, given nearest first, that are nearer to the row than to any neighbour marked before."""
+    marked = np.zeros(likeness.shape, dtype=bool)
+    for place in range(likeness.shape[1]):
+        covered = (marked & (between[:, place] >= likeness[:, place, None])).any(axis=1)
+        marked[:, place] = ~covered & (marked.sum(axis=1) < most)
+    return marked
+
+
 def _links(unit: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Neighbour positions of a layer's rows: half the nearest, half reverse or farther-spread links."""
+    """Neighbour positions of a layer's rows: the nearest, some in other directions, and links back."""
     n = len(rows)
     found = np.full((n, LINKS), -1, dtype=np.int32)
     wide = min(n - 1, 2 * LINKS)
@@ -38,8 +47,11 @@ def _links(unit: np.ndarray, rows: np.ndarray) -> np.ndarray:
         likeness = unit[rows[start:start + 1024]] @ unit[rows].T
         likeness[np.arange(len(likeness)), np.arange(start, start + len(likeness))] = -np.inf
         top = np.argpartition(-likeness, wide - 1, axis=1)[:, :wide]
-        near[start:start + 1024] = np.take_along_axis(
-            top, np.argsort(-np.take_along_axis(likeness, top, axis=1), axis=1), axis=1)
+        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(likeness, top, axis=1), axis=1), axis=1)
+        others = unit[rows[top]]
+        spread = _spread(np.take_along_axis(likeness, top, axis=1), others @ others.transpose(0, 2, 1), LINKS // 2)
+        spread[:, :LINKS // 4] = True
+        near[start:start + 1024] = np.take_along_axis(top, np.argsort(~spread, axis=1, kind="stable"), axis=1)
     direct = near[:, :LINKS // 2]
     found[:, :direct.shape[1]] = direct
     used = np.full(n, direct.shape[1])
@@ -57,7 +69,7 @@ def build_graph(ids: np.ndarray, vectors: np.ndarray, keep: int) -> dict:
     distinct, owner = np.unique(vectors, axis=0, return_inverse=True)
     members = [[] for _ in distinct]
     for node, vec_id in zip(owner.ravel(), ids):
-        if len(members[node]) < keep:
+        if len(members[node]) < keep and vec_id not in members[node][-1:]:
             members[node].append(int(vec_id))
     unit = (distinct / np.linalg.norm(distinct, axis=1, keepdims=True)).astype(np.float32)
     rows, layers = np.random.default_rng(7).permutation(len(distinct)), []
