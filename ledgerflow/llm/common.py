@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.session import new_run_dir
 
@@ -17,3 +19,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finite(vector: str) -> Column:
+    """The vector exists and has only finite components."""
+    return F.expr(f"{vector} IS NOT NULL AND forall({vector}, x -> x IS NOT NULL AND NOT isnan(x) "
+                  f"AND abs(x) < double('infinity'))")
+
+
+def matrix(vectors, width: int, kind=np.float64) -> np.ndarray:
+    """The vectors as rows of one matrix; shorter ones end in zeros."""
+    rows = np.zeros((len(vectors), width), dtype=kind)
+    for row, vector in zip(rows, vectors):
+        row[:len(vector)] = vector
+    return rows
+
+
+def quantised(vector: str, scale: int) -> Column:
+    """floor(scale * x) of every component as integers, held within 2^27 so that sums of squares fit in 64 bits."""
+    return F.expr(f"transform({vector}, x -> CAST(greatest(-134217728, least(134217728, "
+                  f"floor(greatest(-1e12, least(1e12, {scale} * CAST(x AS DOUBLE)))))) AS INT))")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (chat_format, jaccard_join, language_id, license_scan, mixing, ngram_model, packing,
-                            quality_rules, vector_search, warc)
+from ledgerflow.llm import (chat_format, hard_negatives, jaccard_join, language_id, license_scan, mixing, ngram_model, packing,
+                            pivot_index, quality_rules, table_clusters, vector_search, warc)
 from ledgerflow.llm.common import stored
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
@@ -89,3 +89,20 @@ def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     turns = read_table(spark, tables_dir, "conversations")
     learned = F.coalesce(F.crc32(F.col("conv_id").cast("string").cast("binary")) % 5 != 0, F.lit(True))
     return chat_format.parse_transcripts(turns, chat_format.fit(turns.where(learned)))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and classes of all vectors whose cosine is 0.95 or more."""
+    return pivot_index.near_vector_classes(read_table(spark, tables_dir, "embeddings"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is moved on, as label noise."""
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("label", F.col("label").cast("long"))
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all vectors, with distances, inertia and centroid checksums."""
+    return table_clusters.cluster(read_table(spark, tables_dir, "embeddings"))
