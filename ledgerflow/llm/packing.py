@@ -13,6 +13,7 @@ Null and empty texts are one end token.  Repeated rows are packed once each.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -24,15 +25,49 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import stored
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_loaded: dict = {}
+# Places where the byte-level split always cuts, so that the text between them can be encoded on its own: before white
+# space (one space belongs to the word after it), and between Latin letters and the ASCII mark or digit after them.
+SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTER, MARK = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", "!-@\\[-`{-~"
+RUNS = re.compile(f" ?[{LETTER}]++(?![^{SPACE}{MARK}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+REMEMBERED = 1 << 19
 
 
-def _tokenizer(path: str):
-    if path not in _loaded:
+class WordIds(dict):
+    """Token ids, as packed 32-bit integers, of the words and white space met so far."""
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        _loaded[path] = Tokenizer.from_file(path)
-        _loaded[path].encode_special_tokens = True
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self._encoded(run)
+        if len(run) <= 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[run] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        """Ids of a whole text; texts that spell one of the tokenizer's added tokens are encoded in one piece."""
+        if any(mark in text for mark in self.marks):
+            return self._encoded(text)
+        return b"".join(map(self.__getitem__, RUNS.findall(text)))
+
+
+_loaded: dict[str, WordIds] = {}
+
+
+def word_ids(path: str) -> WordIds:
+    """The tokenizer file's word memory of this process; its words must be split at white space, byte-level."""
+    if path not in _loaded:
+        _loaded[path] = WordIds(path)
     return _loaded[path]
 
 
@@ -46,11 +81,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
     """One row per piece; ``with_ids`` adds the token ids themselves."""
 
     def run(batches):
-        encoder = _tokenizer(tokenizer)
+        known, end = word_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.array(encoder.encode(text or "", add_special_tokens=False).ids + [end_id], dtype="<u4")
+                ids = np.frombuffer(known.of(text or "") + end, dtype="<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), size)):
                     part = ids[start:start + length]
                     rows.append((doc_id, piece, start, length, zlib.crc32(part.tobytes()))
