@@ -1,13 +1,14 @@
 """Mixing a corpus to target weights per domain, with soft domain membership.
 
-Labelled documents give each domain its letter frequencies; every document then
+Labelled documents give each domain its word frequencies; every document then
 gets a posterior over the domains.  Projected-gradient least squares finds a
 non-negative rate per document, so that the expected tokens per domain match
 the targets.  Only domain totals reach the driver: a document's rate follows
 from its posterior and the few gradients so far.
 
-Null and empty texts have no tokens, the prior as posterior and rate 1 at the
-start like all others.  With no labelled row, documents keep rate 1.  Repeated
+Words stand between white space, in any script; characters of scripts written
+without spaces are words of their own.  Null and empty texts have no tokens and
+the prior as posterior.  With no labelled row, documents keep rate 1.  Repeated
 rows count as often as they occur.  Result columns replace input columns of
 the same name.
 """
@@ -19,19 +20,20 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTERS = "abcdefghijklmnopqrstuvwxyzßäöüéèêàçñáíóúøåæ"
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE = r"[\x20\x09-\x0D]+"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BUCKETS = 4096
 
 
-def _letter_counts(text: str) -> list[Column]:
-    size = F.length("_lower")
-    return [(size - F.length(F.replace("_lower", F.lit(c)))).alias(f"_c{i}") for i, c in enumerate(LETTERS)]
+class TargetsMissed(ValueError):
+    """No non-negative rates bring the domains' tokens to their targets."""
 
 
-def _featured(docs: DataFrame, text: str) -> DataFrame:
-    lowered = docs.withColumn("_lower", F.lower(F.coalesce(F.col(text), F.lit(""))))
-    return lowered.select(*docs.columns, F.regexp_count("_lower", F.lit(WORD)).cast("double").alias("tokens"),
-                          F.array(*_letter_counts(text)).alias("_letters"))
+def _word_buckets(text: str) -> Column:
+    """Bucket numbers of the text's words."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), UNSPACED, " $0 ")
+    words = F.filter(F.split(spaced, WHITE), lambda w: w != "")
+    return F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS)))
 
 
 def _sum(columns: list[Column]) -> Column:
@@ -41,28 +43,40 @@ def _sum(columns: list[Column]) -> Column:
     return total
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, domain: str, text: str = "text",
-                      evidence: float = 12.0) -> tuple[DataFrame, list[str]]:
+def _word_logs(labelled: DataFrame, domain: str, text: str, names: list[str], rows: int, learn_rows: int) -> list[list[float]]:
+    """Log frequency of each bucket per domain, from about ``learn_rows`` labelled documents."""
+    share = int(min(1.0, learn_rows / rows) * (1 << 30))
+    # Drawn per row and not by a hash of the text, so that a large group of copies is neither all in nor all out.
+    chosen = labelled.where(F.rand(7) * (1 << 30) < share)
+    counts = {name: [1] * BUCKETS for name in names}
+    for r in (chosen.select(F.col(domain).alias("domain"), F.explode(_word_buckets(text)).alias("bucket"))
+              .groupBy("domain", "bucket").count().collect()):
+        counts[r["domain"]][r["bucket"]] += r["count"]
+    return [[math.log(n / sum(counts[name])) for n in counts[name]] for name in names]
+
+
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, domain: str, text: str = "text", evidence: float = 8.0,
+                      learn_rows: int = 20000) -> tuple[DataFrame, list[str]]:
     """Add ``tokens`` and ``posterior``, an array in the order of the returned domain names.
 
-    ``evidence`` bounds how many letters speak for a domain, since letters of one text are not independent.
+    ``evidence`` bounds how many words speak for a domain, since the words of one text are not independent.  Word
+    frequencies come from about ``learn_rows`` labelled rows, domain sizes from all.
     """
-    counted = _featured(labelled.where(F.col(domain).isNotNull()).select(F.col(domain).alias("domain"), text), text)
-    totals = (counted.groupBy("domain").agg(F.count("*").alias("n"), *[
-        F.sum(F.col("_letters")[i]).alias(f"s{i}") for i in range(len(LETTERS))]).orderBy("domain").collect())
-    names = [row["domain"] for row in totals]
-    featured = _featured(docs.drop("tokens", "posterior"), text)
+    labelled = labelled.where(F.col(domain).isNotNull())
+    sizes = {r["domain"]: r["count"] for r in
+             labelled.groupBy(F.col(domain).alias("domain")).count().orderBy("domain").collect()}
+    names, rows = list(sizes), sum(sizes.values())
+    featured = docs.drop("tokens", "posterior").withColumn("_words", _word_buckets(text))
+    featured = featured.withColumn("tokens", F.size("_words").cast("double"))
     if not names:
-        return featured.drop("_letters").withColumn("posterior", F.array().cast("array<double>")), names
-    rows = sum(row["n"] for row in totals)
-    seen = F.aggregate("_letters", F.lit(0), lambda a, b: a + b)
-    weight = F.least(F.lit(1.0), F.lit(evidence) / F.greatest(seen, F.lit(1)))
+        return featured.drop("_words").withColumn("posterior", F.array().cast("array<double>")), names
+    weight = F.least(F.lit(1.0), F.lit(evidence) / F.greatest(F.col("tokens"), F.lit(1.0)))
     logs = []
-    for row in totals:
-        letters = sum(row[f"s{i}"] for i in range(len(LETTERS))) + len(LETTERS)
-        likelihood = _sum([F.col("_letters")[i] * math.log((row[f"s{i}"] + 1) / letters) for i in range(len(LETTERS))])
-        logs.append(F.lit(math.log(row["n"] / rows)) + weight * likelihood)
-    scored = featured.withColumn("_logs", F.array(*logs)).drop("_letters")
+    for name, known in zip(names, _word_logs(labelled, domain, text, names, rows, learn_rows)):
+        table = F.lit(known)
+        likelihood = F.aggregate("_words", F.lit(0.0), lambda total, word: total + F.get(table, word))
+        logs.append(F.lit(math.log(sizes[name] / rows)) + weight * likelihood)
+    scored = featured.withColumn("_logs", F.array(*logs)).drop("_words")
     raised = scored.withColumn("_raised", F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs")))).drop("_logs")
     total = F.aggregate("_raised", F.lit(0.0), lambda a, b: a + b)
     return raised.withColumn("posterior", F.transform("_raised", lambda x: x / total)).drop("_raised"), names
@@ -76,26 +90,36 @@ def _rate(gradients: list[list[float]]) -> Column:
     return rate
 
 
-def fit_rates(members: DataFrame, names: list[str], weights: dict[str, float] | None = None, smoothing: float = 0.7,
-              tolerance: float = 0.002, max_steps: int = 40) -> DataFrame:
+def domain_totals(members: DataFrame, names: list[str], rate: Column) -> list[float]:
+    """Expected tokens per domain when every document counts ``rate`` times."""
+    return [x or 0.0 for x in members.agg(*[
+        F.sum(F.col("tokens") * F.col("posterior")[d] * rate) for d in range(len(names))]).first()]
+
+
+def fit_rates(members: DataFrame, names: list[str], weights: dict[str, float], tolerance: float = 0.002,
+              must_meet: bool = True) -> DataFrame:
     """Add ``rate`` to documents with ``tokens`` and ``posterior``.
 
-    ``weights`` are the wanted token shares; without them each domain's share is raised to ``smoothing``, which lifts
-    small domains.  The total is the least at which no domain shrinks.
+    ``weights`` are the wanted token shares of the named domains among themselves; other domains keep their tokens.
+    The named ones get the least total at which none of them shrinks.  Steps go on until the targets are met or the
+    distance to them stops falling: then TargetsMissed is raised, or with ``must_meet`` off the nearest rates are given.
     """
-    def totals(rate: Column) -> list[float]:
-        return [x or 0.0 for x in members.agg(*[
-            F.sum(F.col("tokens") * F.col("posterior")[d] * rate) for d in range(len(names))]).first()]
-
-    size = totals(F.lit(1.0)) if names else []
-    if not any(size):
+    size = domain_totals(members, names, F.lit(1.0)) if names else []
+    budget = max((n / weights[name] for name, n in zip(names, size) if weights.get(name, 0) > 0), default=0.0)
+    if not budget:
         return members.withColumn("rate", F.lit(1.0))
-    wanted = [weights.get(name, 0.0) if weights else n ** smoothing for name, n in zip(names, size)]
-    budget = max(n / w for n, w in zip(size, wanted) if w > 0)
-    target, now, gradients = [w * budget for w in wanted], size, []
-    while len(gradients) < max_steps and any(abs(a - t) > tolerance * max(t, 1.0) for a, t in zip(now, target)):
+    target = [weights[name] * budget if name in weights else n for name, n in zip(names, size)]
+
+    def distance(totals: list[float]) -> float:
+        return max(abs(a - t) / max(t, 1.0) for a, t in zip(totals, target))
+
+    now, gradients, best, waited = size, [], distance(size), 0
+    while distance(now) > tolerance and waited < 8:
         gradients.append([(a - t) / n if n else 0.0 for a, t, n in zip(now, target, size)])
-        now = totals(_rate(gradients))
+        now = domain_totals(members, names, _rate(gradients))
+        best, waited = (distance(now), 0) if distance(now) < 0.99 * best else (best, waited + 1)
+    if must_meet and distance(now) > tolerance:
+        raise TargetsMissed(f"tokens per domain {dict(zip(names, now))} miss the targets {dict(zip(names, target))}")
     return members.withColumn("rate", _rate(gradients))
 
 

@@ -14,6 +14,10 @@ from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
 
 
+# Wanted shares of the tokens per language.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+
+
 def _part(folds: int):
     """Fold of a document, from the checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
@@ -41,11 +45,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rate per document that brings the languages' token shares to their smoothed targets."""
+    """Rate per document that brings the token shares of the languages to LANGUAGE_SHARES."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     members, names = mixing.domain_posteriors(docs, docs, "lang")
     members = stored(members.select("doc_id", "tokens", "posterior"), "mixing")
-    return mixing.fit_rates(members, names)
+    return mixing.fit_rates(members, names, LANGUAGE_SHARES)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
