@@ -133,8 +133,12 @@ def border_roles(model: RoleModel, stretches: list[np.ndarray]) -> list[int]:
 
 
 def render(role: str, text: str) -> Column:
-    """One canonical turn, without the marker that the text began with."""
+    """One canonical turn, without the marker that the text began with.
+
+    Control marks in the text are written with a backslash, so that a text cannot pass for a turn of its own.
+    """
     body = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), MARKER, ""))
+    body = F.replace(body, F.lit("<|"), F.lit("<\\|"))
     return F.concat(F.lit("<|"), F.coalesce(F.col(role), F.lit("unknown")), F.lit("|>\n"), body, F.lit("\n<|end|>"))
 
 

@@ -117,10 +117,11 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     """Learn centroids from a uniform sample of at most ``rows_per_language`` labelled rows per language."""
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     place = F.xxhash64(F.col(key).cast("string")) / F.lit(2.0 ** 64) + F.lit(0.5)
+    # One row per language; with it on every machine, only the sampled texts are shuffled.
     sizes = usable.groupBy(F.col(lang).alias("lang")).count()
     share = F.least(F.lit(1.0), F.lit(2.0 * rows_per_language) / F.col("count"))
     ranked = (usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"), place.alias("place"))
-              .join(sizes, "lang").where(F.col("place") <= share)
+              .join(F.broadcast(sizes), "lang").where(F.col("place") <= share)
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", F.xxhash64("text"))))
               .where(F.col("rank") <= rows_per_language))
 

@@ -13,6 +13,7 @@ and score 0.  Result columns replace input columns of the same name.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -80,13 +81,14 @@ def fuzzy_notices(line: bytes) -> set[tuple[str, int, int, int]]:
 def scan_text(text: str | None) -> tuple:
     words = (text or "").encode("utf-8").translate(_SPACED).split()
     line = b" " + b" ".join(words) + b" "
+    spaces = np.flatnonzero(np.frombuffer(line, dtype=np.uint8) == 32)
     starts, base = [], set()
     for phrase, label in PHRASES.items():
         for at in _places(line, b" %b " % phrase.encode()):
-            starts.append(line.count(b" ", 0, at))
+            starts.append(int(spaces.searchsorted(at)))
             base.add(label)
     notices = sorted(fuzzy_notices(line), key=lambda hit: hit[1:])
-    spans = [{"label": label, "first_word": line.count(b" ", 0, start + 1) - 1, "edits": edits,
+    spans = [{"label": label, "first_word": int(spaces.searchsorted(start, "right")) - 1, "edits": edits,
               "matched": line[start:end].decode("utf-8", "replace").strip()} for label, start, end, edits in notices]
     score = 1.0 if base else max((1 - hit[3] / (hit[2] - hit[1]) for hit in notices), default=0.0)
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),

@@ -12,6 +12,8 @@ back as null.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +31,20 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def _record(kind: Column, record_id: Column, block: Column, *headers: Column) -> Column:
-    coded = F.contains(block, F.lit(BORDER))
+    # The record end after the block can complete a border that the block only begins.
+    coded = F.contains(F.concat(block, F.lit(RECORD_END)), F.lit(BORDER))
     body = F.when(coded, F.base64(block.cast("binary"))).otherwise(block)
     return F.concat(F.lit(VERSION + "WARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: <"), record_id, F.lit(">"), *headers,
                     F.when(coded, F.lit("\r\nX-Block-Encoding: base64")).otherwise(F.lit("")),
                     F.lit("\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit(RECORD_END), body)
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write request, response or revisit, and metadata records of ``pages`` (page_id, url, html)."""
+def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None:
+    """Write request, response or revisit, and metadata records of ``pages`` (page_id, url, html).
+
+    ``date`` is the capture time of all records, such as 2024-05-01T00:00:00Z; by default the time of writing.
+    """
+    date = F.lit("\r\nWARC-Date: " + (date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")))
     payload = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
     rows = pages.select("page_id", payload.alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", sha1_base32(F.col("html")))
@@ -54,11 +61,11 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(">")))
     records = F.array(
         _record(F.lit("request"), F.concat(F.lit("urn:request:"), "capture"),
-                F.concat(F.lit("GET "), "url", F.lit(" HTTP/1.1")), target, together),
+                F.concat(F.lit("GET "), "url", F.lit(" HTTP/1.1")), date, target, together),
         _record(F.when(is_first, "response").otherwise("revisit"), main_id,
-                F.when(is_first, F.concat(http, "html")).otherwise(http), target, digest, refers),
+                F.when(is_first, F.concat(http, "html")).otherwise(http), date, target, digest, refers),
         _record(F.lit("metadata"), F.concat(F.lit("urn:metadata:"), "capture"),
-                F.concat(F.lit("pageId: "), page), together))
+                F.concat(F.lit("pageId: "), page), date, together))
     (rows.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END)
      .option("compression", "gzip").text(path))
 
