@@ -30,7 +30,7 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER, MARK = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", "!-@\\[-`{-~"
 RUNS = re.compile(f" ?[{LETTER}]++(?![^{SPACE}{MARK}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED = 1 << 19
+REMEMBERED, ROWS_AT_ONCE = 1 << 19, 1024
 
 
 class WordIds(dict):
@@ -79,6 +79,7 @@ def cut(n_ids: int, size: int) -> list[tuple[int, int]]:
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """One row per piece; ``with_ids`` adds the token ids themselves."""
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + (["ids"] if with_ids else [])
 
     def run(batches):
         known, end = word_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes()
@@ -88,12 +89,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
                 ids = np.frombuffer(known.of(text or "") + end, dtype="<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), size)):
                     part = ids[start:start + length]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(part.tobytes()))
-                                + ((part.astype(np.int64),) if with_ids else ()))
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"] + (["ids"] if with_ids else [])
+                    rows.append((doc_id, piece, start, length, zlib.crc32(part)) + ((part.view("<i4"),) if with_ids else ()))
+                    if len(rows) == ROWS_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                        rows = []
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECE + (", ids array<long>" if with_ids else ""))
+    return docs.select("doc_id", "text").mapInPandas(run, PIECE + (", ids array<int>" if with_ids else ""))
 
 
 def length_patterns(lengths: list[int], size: int) -> list[tuple[int, ...]]:
