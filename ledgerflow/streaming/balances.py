@@ -10,6 +10,11 @@ micro-batch is processed as a batch job (``foreachBatch``):
 4. write the batch's output rows, its seen keys and the new balances of the
    touched accounts under the batch id, then the batch's commit marker, last.
 
+The two logs need not be read equally far.  A running balance is final only
+once no earlier row can follow, so with ``in_order`` a batch goes no further than
+the log that is behind: rows at or after that frontier wait in the state, and
+readers see them with the balance they have so far.
+
 Balances never expire: the table keeps one row per account, and a retried
 batch id overwrites its own folders, so nothing is counted twice.  Readers
 take, per account, the row of the latest committed batch.
@@ -17,6 +22,8 @@ take, per account, the row of the latest committed batch.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +38,10 @@ from ledgerflow.streaming.sources import batch_sink, read_batches, run_until_cau
 KEY = ["origin", "source", "seq"]
 
 
+class LogOutOfOrder(ValueError):
+    """A log's file holds rows that arrived before rows read earlier, whose balances are final."""
+
+
 def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Payments (as debits) and postings as one stream of raw ledger rows (not yet validated)."""
     common = ["source", "seq", "log_offset", "arrived_at", "ts", "account", "amount"]
@@ -96,8 +107,64 @@ def compact_state(spark: SparkSession, state_dir: str, batch_id: int) -> None:
     fs.write_marker(spark, f"{state_dir}/_snapshots/batch={batch_id}")
 
 
+def _last_committed(spark: SparkSession, state_dir: str, below: int | None = None) -> int | None:
+    earlier = [b for b in committed_batches(spark, state_dir) if below is None or b < below]
+    return earlier[-1] if earlier else None
+
+
+def _arrivals(spark: SparkSession, state_dir: str, batch: int | None) -> dict[str, int]:
+    """Latest arrival (in microseconds) read from each log up to a committed batch."""
+    text = fs.read_marker(spark, f"{state_dir}/_committed/batch={batch}") if batch is not None else None
+    return json.loads(text) if text else {}
+
+
+def _frontier(arrivals: dict[str, int]) -> int:
+    """Arrival time before which both logs have been read completely."""
+    return min((arrivals.get(origin, -2 ** 63) for origin in ORIGIN_RANK))
+
+
+def _waiting(spark: SparkSession, state_dir: str, batch: int | None) -> DataFrame | None:
+    path = f"{state_dir}/waiting/batch={batch}"
+    return spark.read.parquet(path) if batch is not None and fs.exists(spark, path) else None
+
+
+def _split_at_frontier(fresh: DataFrame, batch: DataFrame, batch_id: int, state_dir: str) -> tuple[DataFrame, dict]:
+    """Rows whose turn has come, after writing those that have to wait; and the arrivals now read."""
+    spark = batch.sparkSession
+    last = _last_committed(spark, state_dir, batch_id)
+    arrivals = _arrivals(spark, state_dir, last)
+    arrival = F.unix_micros("arrived_at")
+    if fresh.where(arrival < F.lit(_frontier(arrivals))).limit(1).count():
+        raise LogOutOfOrder(f"batch {batch_id} holds rows from before {_frontier(arrivals)} microseconds")
+    for row in batch.groupBy("origin").agg(F.max(arrival).alias("latest")).collect():
+        arrivals[row["origin"]] = max(row["latest"], arrivals.get(row["origin"], row["latest"]))
+    waiting = _waiting(spark, state_dir, last)
+    pool = fresh if waiting is None else fresh.unionByName(waiting)
+    due = arrival < F.lit(_frontier(arrivals))
+    pool.where(~due).write.mode("overwrite").parquet(f"{state_dir}/waiting/batch={batch_id}")
+    return pool.where(due), arrivals
+
+
+def _with_balances(rows: DataFrame, opening: DataFrame | None) -> DataFrame:
+    """Valid rows with their balance and update count, from the accounts' opening balances on."""
+    valid = rows.where(posting_reason().isNull()).withColumn("signed", signed_amount()) \
+        .withColumn("day", utc_day_number("arrived_at"))
+    if opening is not None:
+        o = opening.select(F.col("account").alias("_oa"), F.col("balance").alias("_ob"),
+                           F.col("n_updates").alias("_on"))
+        valid = valid.join(o, valid["account"] == o["_oa"], "left").drop("_oa")
+    else:
+        valid = valid.withColumn("_ob", F.lit(None).cast("bigint")).withColumn("_on", F.lit(None).cast("bigint"))
+    ran = running_sums(valid, ["account"], LOG_ORDER, {"_run": "signed", "_cnt": F.lit(1)}, split="day")
+    return ran.withColumn("balance", F.col("_run") + F.coalesce("_ob", F.lit(0).cast("bigint"))) \
+              .withColumn("n_updates", F.col("_cnt") + F.coalesce("_on", F.lit(0).cast("bigint")))
+
+
+ROW_COLUMNS = [*KEY, "account", "type", "amount", "balance", "n_updates", *LOG_ORDER]
+
+
 def process_ledger_batch(batch: DataFrame, batch_id: int, state_dir: str, settle: bool = False,
-                         compact_every: int = 50) -> None:
+                         compact_every: int = 50, in_order: bool = False) -> None:
     """Apply one micro-batch of raw ledger rows to the balance state in ``state_dir``.
 
     Every ``compact_every`` batches the state is compacted into a snapshot.
@@ -109,33 +176,21 @@ def process_ledger_batch(batch: DataFrame, batch_id: int, state_dir: str, settle
         rows = rows.join(seen.select(*KEY), KEY, "left_anti")
     rows = rows.persist()
     try:
-        new_keys = rows.select(*KEY)
-        valid = rows.where(posting_reason().isNull()).withColumn("signed", signed_amount()) \
-            .withColumn("day", utc_day_number("arrived_at"))
+        due, arrivals = _split_at_frontier(rows, batch, batch_id, state_dir) if in_order else (rows, {})
         opening = balance_table(spark, state_dir, below=batch_id)
-        if opening is not None:
-            o = opening.select(F.col("account").alias("_oa"), F.col("balance").alias("_ob"),
-                               F.col("n_updates").alias("_on"))
-            valid = valid.join(o, valid["account"] == o["_oa"], "left").drop("_oa")
-        else:
-            valid = valid.withColumn("_ob", F.lit(None).cast("bigint")).withColumn("_on", F.lit(None).cast("bigint"))
-        ran = running_sums(valid, ["account"], LOG_ORDER, {"_run": "signed", "_cnt": F.lit(1)}, split="day")
-        ran = ran.withColumn("balance", F.col("_run") + F.coalesce("_ob", F.lit(0).cast("bigint"))) \
-                 .withColumn("n_updates", F.col("_cnt") + F.coalesce("_on", F.lit(0).cast("bigint")))
+        ran = _with_balances(due, opening)
         if settle:
             ran = ran.withColumn("accepted", F.when(is_exact("type", "DEBIT"), F.col("balance") >= 0))
-        out = ran.select(*KEY, "account", "type", "amount", "balance", "n_updates", "arrived_at", "log_offset",
-                         *(["account_to_credit", "accepted"] if settle else []))
+        out = ran.select(*ROW_COLUMNS, *(["account_to_credit", "accepted"] if settle else []))
         out = out.persist()
         out.write.mode("overwrite").parquet(f"{state_dir}/rows/batch={batch_id}")
-        latest = out.groupBy("account").agg(F.max_by(F.struct("balance", "n_updates"),
-                                                     F.struct("arrived_at", "log_offset", "origin")).alias("b"))
+        latest = out.groupBy("account").agg(F.max_by(F.struct("balance", "n_updates"), F.struct(*LOG_ORDER)).alias("b"))
         latest = latest.select("account", "b.balance", "b.n_updates")
         if settle:
             latest = _with_batch_credits(latest, out, opening)
         latest.write.mode("overwrite").parquet(f"{state_dir}/balances/batch={batch_id}")
-        new_keys.write.mode("overwrite").parquet(f"{state_dir}/seen/batch={batch_id}")
-        fs.write_marker(spark, f"{state_dir}/_committed/batch={batch_id}")
+        rows.select(*KEY).write.mode("overwrite").parquet(f"{state_dir}/seen/batch={batch_id}")
+        fs.write_marker(spark, f"{state_dir}/_committed/batch={batch_id}", json.dumps(arrivals))
         out.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_state(spark, state_dir, batch_id)
@@ -164,10 +219,11 @@ def _with_batch_credits(latest: DataFrame, out: DataFrame, opening: DataFrame |
 
 
 def run_ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
-                      settle: bool = False, max_files: int | None = None, compact_every: int = 50) -> None:
+                      settle: bool = False, max_files: int | None = None, compact_every: int = 50,
+                      in_order: bool = False) -> None:
     """Run the ledger stream over everything available and stop (resumable from ``checkpoint``)."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_ledger_batch(batch, batch_id, state_dir, settle, compact_every)
+        process_ledger_batch(batch, batch_id, state_dir, settle, compact_every, in_order)
     run_until_caught_up(ledger_stream(spark, tables_dir, max_files).writeStream.foreachBatch(each), checkpoint)
 
 
@@ -178,12 +234,22 @@ def read_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     return rows
 
 
+def running_balances(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All rows read in order so far with their balances; those of waiting rows may still change."""
+    last = _last_committed(spark, state_dir)
+    settled = read_rows(spark, state_dir).select(*ROW_COLUMNS)
+    waiting = _waiting(spark, state_dir, last)
+    if waiting is None:
+        return settled
+    return settled.unionByName(_with_balances(waiting, balance_table(spark, state_dir)).select(*ROW_COLUMNS))
+
+
 def stream_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ledger row read as a stream, with the account's balance after it (state never expires)."""
     run_dir = new_run_dir(spark, "stream_running_balance")
-    run_ledger_stream(spark, tables_dir, f"{run_dir}/state", f"{run_dir}/checkpoint")
-    return read_rows(spark, f"{run_dir}/state").select("origin", "source", "seq", "account", "type", "amount",
-                                                       "balance")
+    run_ledger_stream(spark, tables_dir, f"{run_dir}/state", f"{run_dir}/checkpoint", in_order=True)
+    return running_balances(spark, f"{run_dir}/state").select("origin", "source", "seq", "account", "type", "amount",
+                                                              "balance")
 
 
 def materialized_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
