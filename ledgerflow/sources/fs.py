@@ -7,6 +7,8 @@ they vouch for; readers trust only marked data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,17 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def write_marker_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a marker that appears with its whole text or not at all; False if there is one already."""
+    fs, p = _fs(spark, path)
+    draft = p.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
+    write_marker(spark, str(draft), text)
+    if not fs.exists(p) and fs.rename(draft, p):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     if not exists(spark, path):
         return None

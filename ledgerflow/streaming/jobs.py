@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.dedup import first_per_key
 from ledgerflow.plans.ledger import payment_reason
@@ -11,7 +12,7 @@ from ledgerflow.plans.ingest_jobs import poll_into_log
 from ledgerflow.schemas import DOGS, PAYMENT_REQUESTS
 from ledgerflow.sources.tables import read_table
 from ledgerflow.session import new_run_dir
-from ledgerflow.streaming.sources import (batch_sink, read_batches, run_until_caught_up, stream_log,
+from ledgerflow.streaming.sources import (batch_sink, keep_running, read_batches, run_until_caught_up, stream_log,
                                           stream_table)
 
 DEBIT_COLUMNS = ["source", "seq", "arrived_at", "account", "amount", "account_to_credit", "reference",
@@ -54,6 +55,13 @@ def read_quarantine(spark: SparkSession, log_dir: str) -> DataFrame:
     return read_landings(spark, log_dir).where("reason IS NOT NULL")
 
 
+def start_debit_feed(spark: SparkSession, tables_dir: str, log_dir: str, checkpoint: str,
+                     every: str = "10 seconds") -> StreamingQuery:
+    """Keep turning new payments into debits until the returned handle is stopped; ``read_debit_log`` reads them."""
+    return keep_running(stream_table(spark, tables_dir, "payment_requests").writeStream.foreachBatch(
+        batch_sink(log_dir, "debit-processor", debits_of_batch)), checkpoint, every)
+
+
 def debit_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the payments stream into DEBIT transactions appended to the transactions log.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.schemas import TABLES
 from ledgerflow.sources import fs
@@ -48,6 +49,19 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def keep_running(writer, checkpoint: str, every: str = "10 seconds") -> StreamingQuery:
+    """Start a query that stays up and takes up new files ``every`` so often, until its handle is told to ``stop()``.
+
+    Started again with the same checkpoint, it goes on where it stopped.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
+def caught_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that had landed before this call; its failure is raised here."""
+    query.processAllAvailable()
+
+
 def batch_folder(log_dir: str, writer: str, batch_id: int) -> str:
     return f"{log_dir}/writer={writer}/batch={batch_id}"
 
