@@ -60,6 +60,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; only for folders that the caller has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     if not exists(spark, path):
