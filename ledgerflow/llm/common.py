@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import new_run_dir
+from ledgerflow.sources import fs
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -14,16 +17,32 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8").lower().split() if text else []
 
 
+_made: list[list[str]] = []
+
+
+@contextmanager
+def temporary(spark: SparkSession):
+    """Remove at the end what ``stored`` writes meanwhile, but for tables that are to be kept."""
+    _made.append([])
+    try:
+        yield
+    finally:
+        for path in _made.pop():
+            fs.remove_folder(spark, path)
+
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, which cuts its lineage.
 
     The shuffle files of the write are removed as soon as it has ended, so the disk holds one step at a time.
     """
     spark = df.sparkSession
     path, before = new_run_dir(spark, job), spark.conf.get(FREE_SHUFFLES, None)
+    if _made and not keep:
+        _made[-1].append(path)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
         df.write.parquet(path)

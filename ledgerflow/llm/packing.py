@@ -19,12 +19,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import stored
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
+# The task that cut a piece, and how many of the same length it had cut before.
+PLACE = {"task": "int", "nth": "long"}
 # Places where the byte-level split always cuts, so that the text between them can be encoded on its own: before white
 # space (one space belongs to the word after it), and between Latin letters and the ASCII mark or digit after them.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -79,9 +82,11 @@ def cut(n_ids: int, size: int) -> list[tuple[int, int]]:
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """One row per piece; ``with_ids`` adds the token ids themselves."""
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + (["ids"] if with_ids else [])
+    fields = PIECE | PLACE | ({"ids": "array<int>"} if with_ids else {})
+    names = list(fields)
 
     def run(batches):
+        task, cut_before = TaskContext.get().partitionId(), Counter()
         known, end = word_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
@@ -89,13 +94,15 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
                 ids = np.frombuffer(known.of(text or "") + end, dtype="<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), size)):
                     part = ids[start:start + length]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(part)) + ((part.view("<i4"),) if with_ids else ()))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(part), task, cut_before[length])
+                                + ((part.view("<i4"),) if with_ids else ()))
+                    cut_before[length] += 1
                     if len(rows) == ROWS_AT_ONCE:
                         yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
                         rows = []
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECE + (", ids array<int>" if with_ids else ""))
+    return docs.select("doc_id", "text").mapInPandas(run, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
 
 
 def length_patterns(lengths: list[int], size: int) -> list[tuple[int, ...]]:
@@ -177,21 +184,16 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2, wit
     by_length = defaultdict(list)
     for n, *slot in slots:
         by_length[n].append(tuple(slot))
-    slot_table = spark.createDataFrame(
+    # Both tables are small and stored, so Spark knows their size and need not shuffle the pieces to join them.
+    slot_table = stored(spark.createDataFrame(
         [(n, s) for n, s in by_length.items()],
-        "length long, slots array<struct<low: long, high: long, sequence: long, offset: long>>")
-
-    # A length may hold a third of all pieces, so pieces are numbered within hashed parts of each length.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)))
-    before = (dealt.groupBy("length", "part").count()
-              .withColumn("before", F.sum("count").over(
-                  Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
-              .select("length", "part", F.coalesce("before", F.lit(0)).alias("before")))
-    numbered = (dealt.withColumn("number", F.row_number().over(
-        Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")) - 1)
-        .join(before, ["length", "part"]).withColumn("number", F.col("number") + F.col("before")))
+        "length long, slots array<struct<low: long, high: long, sequence: long, offset: long>>"), "packing-slots")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = stored(pieces.groupBy("length", "task").count().select(
+        "length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")), "packing-tasks")
+    numbered = pieces.join(before, ["length", "task"]).withColumn("number", F.col("before") + F.col("nth"))
     slot = F.filter("slots", lambda s: (s["low"] <= F.col("number")) & (F.col("number") < s["high"]))[0]
     return (numbered.join(slot_table, "length").withColumn("slot", slot)
-            .select(*pieces.columns, (F.col("slot.sequence") + F.col("number") - F.col("slot.low")).alias("sequence_id"),
+            .select(*[name for name in pieces.columns if name not in PLACE],
+                    (F.col("slot.sequence") + F.col("number") - F.col("slot.low")).alias("sequence_id"),
                     F.col("slot.offset").alias("offset")))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import finite, matrix, stored
+from ledgerflow.llm.common import finite, matrix, stored, temporary
 from ledgerflow.llm.components import components
 
 SAMPLE = 4096
@@ -82,6 +82,12 @@ def _linked_pairs(vectors, near, left, right, current, shared, threshold):
 def near_vector_classes(vectors: DataFrame, threshold: float = 0.95, described: int = 12, shared: int = 5,
                         list_rows: int = 8192, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """vec_id, n_links, component_id (the smallest vec_id that links reach) and kept, for every row."""
+    with temporary(vectors.sparkSession):
+        return stored(_classes(vectors, threshold, described, shared, list_rows, vec_id, vector), "pivot-classes", keep=True)
+
+
+def _classes(vectors: DataFrame, threshold: float, described: int, shared: int, list_rows: int, vec_id: str,
+             vector: str) -> DataFrame:
     usable = finite(vector) & F.exists(vector, lambda x: x != 0) & F.col(vec_id).isNotNull()
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("v"),
                           F.when(usable, F.xxhash64(vector)).alias("node"))
