@@ -34,23 +34,28 @@ def temporary(spark: SparkSession):
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, which cuts its lineage.
-
-    The shuffle files of the write are removed as soon as it has ended, so the disk holds one step at a time.
-    """
-    spark = df.sparkSession
-    path, before = new_run_dir(spark, job), spark.conf.get(FREE_SHUFFLES, None)
-    if _made and not keep:
-        _made[-1].append(path)
+@contextmanager
+def freed_shuffles(spark: SparkSession):
+    """Remove the shuffle files of each query as soon as it has ended, so that the disk holds one step at a time."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         if before is None:
             spark.conf.unset(FREE_SHUFFLES)
         else:
             spark.conf.set(FREE_SHUFFLES, before)
+
+
+def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, which cuts its lineage."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    if _made and not keep:
+        _made[-1].append(path)
+    with freed_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

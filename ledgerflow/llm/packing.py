@@ -33,7 +33,7 @@ PLACE = {"task": "int", "nth": "long"}
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER, MARK = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", "!-@\\[-`{-~"
 RUNS = re.compile(f" ?[{LETTER}]++(?![^{SPACE}{MARK}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED, ROWS_AT_ONCE = 1 << 19, 1024
+REMEMBERED, ROWS_AT_ONCE = 1 << 17, 1024
 
 
 class WordIds(dict):
@@ -43,6 +43,7 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -50,9 +51,11 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, run: str) -> bytes:
-        ids = self._encoded(run)
+        ids = self.older.get(run) or self._encoded(run)
         if len(run) <= 64:
             if len(self) >= REMEMBERED:
+                # Words met again move back from the older half; the others are forgotten with it.
+                self.older = dict(self)
                 self.clear()
             self[run] = ids
         return ids

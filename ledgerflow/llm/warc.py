@@ -17,6 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.common import freed_shuffles
+
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 BORDER = RECORD_END + VERSION
@@ -66,8 +68,9 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None
                 F.when(is_first, F.concat(http, "html")).otherwise(http), date, target, digest, refers),
         _record(F.lit("metadata"), F.concat(F.lit("urn:metadata:"), "capture"),
                 F.concat(F.lit("pageId: "), page), date, together))
-    (rows.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END)
-     .option("compression", "gzip").text(path))
+    with freed_shuffles(pages.sparkSession):
+        (rows.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END)
+         .option("compression", "gzip").text(path))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -93,20 +96,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: its response or revisit with the request and metadata concurrent to it."""
-    http_end = F.instr("block", RECORD_END)
-    payload = F.substring(F.col("block"), http_end + 4, F.length("block"))
-    main = records.where("type IN ('response', 'revisit')").select(
-        "record_id", F.col("type").alias("record_type"), "url", "refers_to",
-        F.when(F.col("type") == "response", sha1_base32(payload)).otherwise(F.col("digest")).alias("payload_digest"),
-        F.when(F.col("type") == "response", F.octet_length(payload)).otherwise(
-            F.regexp_extract("block", r"Content-Length: (\d+)", 1)).cast("long").alias("payload_bytes"),
-        F.when(F.col("type") == "response", payload).alias("payload"))
-
-    def side(kind: str) -> DataFrame:
-        return records.where(F.col("type") == kind).select(
-            F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id").alias("id"), "block").alias(kind))
-
-    return (main.join(side("request"), "record_id", "left").join(side("metadata"), "record_id", "left")
-            .select("record_id", "url", F.struct("record_type", "refers_to", "payload_digest", "payload_bytes", "payload")
-                    .alias("response"), "request", "metadata"))
+    """One nested row per capture: its response or revisit with the request and metadata concurrent to it.
+
+    The records are read once and meet under the id of the response or revisit, which the others name.
+    """
+    def one(kinds: list[str], *columns) -> Column:
+        return F.first(F.when(F.col("type").isin(kinds), F.struct(*columns)), ignorenulls=True)
+
+    side = F.col("record_id").alias("id"), "block"
+    met = (records.groupBy(F.coalesce("concurrent_to", "record_id").alias("record_id"))
+           .agg(one(["response", "revisit"], "type", "url", "refers_to", "digest", "block").alias("main"),
+                one(["request"], *side).alias("request"), one(["metadata"], *side).alias("metadata"))
+           .where("main IS NOT NULL").select("record_id", "main.*", "request", "metadata"))
+    is_response = F.col("type") == "response"
+    payload = F.when(is_response, F.substring(F.col("block"), F.instr("block", RECORD_END) + 4, F.length("block")))
+    found = met.withColumn("payload", payload)
+    response = F.struct(
+        F.col("type").alias("record_type"), "refers_to",
+        F.when(is_response, sha1_base32(F.col("payload"))).otherwise(F.col("digest")).alias("payload_digest"),
+        F.when(is_response, F.octet_length("payload")).otherwise(
+            F.regexp_extract("block", r"Content-Length: (\d+)", 1)).cast("long").alias("payload_bytes"), "payload")
+    return found.select("record_id", "url", response.alias("response"), "request", "metadata")
