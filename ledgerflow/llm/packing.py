@@ -18,7 +18,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,29 +83,40 @@ def cut(n_ids: int, size: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, size) for start in range(first, n_ids, size)]
 
 
+def _as_batch(rows: list[tuple], fields: dict[str, str]) -> pa.RecordBatch:
+    """The rows as Arrow columns; token ids are packed bytes and become one list array."""
+    arrays = []
+    for (name, kind), values in zip(fields.items(), zip(*rows)):
+        if name == "ids":
+            ends = np.cumsum([0, *(len(part) // 4 for part in values)]).astype(np.int32)
+            arrays.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(values), dtype="<i4")))
+        else:
+            arrays.append(pa.array(values, pa.int64() if kind == "long" else pa.int32()))
+    return pa.RecordBatch.from_arrays(arrays, list(fields))
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """One row per piece; ``with_ids`` adds the token ids themselves."""
     fields = PIECE | PLACE | ({"ids": "array<int>"} if with_ids else {})
-    names = list(fields)
 
     def run(batches):
         task, cut_before = TaskContext.get().partitionId(), Counter()
-        known, end = word_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        known, end, rows = word_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes(), []
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.frombuffer(known.of(text or "") + end, dtype="<u4")
-                for piece, (start, length) in enumerate(cut(len(ids), size)):
-                    part = ids[start:start + length]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(part), task, cut_before[length])
-                                + ((part.view("<i4"),) if with_ids else ()))
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                doc_id, ids = doc_id.as_py(), known.of(text.as_py() or "") + end
+                for piece, (start, length) in enumerate(cut(len(ids) // 4, size)):
+                    part = ids[4 * start:4 * (start + length)]
+                    rows.append((doc_id, piece, start, length, zlib.crc32(part), task, cut_before[length], part)[:len(fields)])
                     cut_before[length] += 1
                     if len(rows) == ROWS_AT_ONCE:
-                        yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                        yield _as_batch(rows, fields)
                         rows = []
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+        if rows:
+            yield _as_batch(rows, fields)
 
-    return docs.select("doc_id", "text").mapInPandas(run, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
 
 
 def length_patterns(lengths: list[int], size: int) -> list[tuple[int, ...]]:
