@@ -114,6 +114,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, wi
                         rows = []
         if rows:
             yield _as_batch(rows, fields)
+        # The process lives on and would keep the memory of all batches from the tasks after this one.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
