@@ -33,7 +33,7 @@ PLACE = {"task": "int", "nth": "long"}
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER, MARK = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", "!-@\\[-`{-~"
 RUNS = re.compile(f" ?[{LETTER}]++(?![^{SPACE}{MARK}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED, ROWS_AT_ONCE = 1 << 17, 1024
+REMEMBERED, ROWS_AT_ONCE = 1 << 18, 1024
 
 
 class WordIds(dict):
