@@ -15,7 +15,7 @@ OUTPUTS = ("payments", "transactions", "dogs", "rejected")
 
 def sorted_records(raw: DataFrame) -> dict[str, DataFrame]:
     """Each raw record in exactly one of the four outputs; rejects keep their raw key and value, and say why."""
-    decoded, lines = decode_records(raw), parse_dog_lines(raw).withColumn("topic", F.lit(DOGS_TOPIC))
+    decoded, lines = decode_records(raw), parse_dog_lines(raw, keep=("key",)).withColumn("topic", F.lit(DOGS_TOPIC))
     ledger = ["log_offset", "topic", "account", "counterparty", "amount", "reference", "description"]
     rejected = ["log_offset", "topic", "key", "value", "reason"]
     strangers = raw.where(~F.col("topic").isin(PAYMENT_TOPIC, TRANSACTION_TOPIC, DOGS_TOPIC))

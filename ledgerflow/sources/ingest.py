@@ -102,11 +102,11 @@ CSV_LINE = "^" + ",".join([_FIELD] * 4) + "$"
 TS_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def parse_dog_lines(raw: DataFrame) -> DataFrame:
+def parse_dog_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse dogs CSV lines (id,name,breed,timestamp); ``good`` marks lines that meet every rule.
 
     A good line has exactly four fields, a decimal integer id within 64 bits, non-empty name
-    and breed, and a 'yyyy-MM-dd HH:mm:ss' UTC timestamp.
+    and breed, and a 'yyyy-MM-dd HH:mm:ss' UTC timestamp.  ``keep`` names further raw columns to pass on.
     """
     lines = raw.where(F.col("topic") == DOGS_TOPIC)
     shape_ok = F.col("value").rlike(CSV_LINE)
@@ -116,7 +116,7 @@ def parse_dog_lines(raw: DataFrame) -> DataFrame:
         is_quoted = F.regexp_extract("value", "^" + ",".join([r'("[^"]*"|[^,"]*)'] * 4) + "$", i + 1).startswith('"')
         return F.when(is_quoted, quoted).otherwise(bare)
 
-    parsed = lines.select("log_offset", "key", "value", shape_ok.alias("_shape"), field(0).alias("_id"),
+    parsed = lines.select("log_offset", *keep, "value", shape_ok.alias("_shape"), field(0).alias("_id"),
                           field(1).alias("name"), field(2).alias("breed"), field(3).alias("_ts"))
     shaped = (F.col("value").isNotNull() & F.col("_shape") & F.col("_id").rlike(r"^-?[0-9]+$") & F.col("_id").try_cast("bigint").isNotNull()
               & (F.length("name") > 0) & (F.length("breed") > 0) & F.col("_ts").rlike(TS_TEXT))
@@ -125,7 +125,7 @@ def parse_dog_lines(raw: DataFrame) -> DataFrame:
         "try_to_timestamp(concat(_ts, ' UTC'), 'yyyy-MM-dd HH:mm:ss z')")))
     good = F.col("_ok") & F.col("ts").isNotNull()
     return parsed.select(
-        "log_offset", "key", "value", good.alias("good"),
+        "log_offset", *keep, "value", good.alias("good"),
         F.when(good, F.col("_id").try_cast("bigint")).alias("id"),
         F.when(good, F.col("name")).alias("name"), F.when(good, F.col("breed")).alias("breed"),
         F.when(good, F.col("ts")).alias("ts"),
