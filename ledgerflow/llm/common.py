@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,14 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8").lower().split() if text else []
 
 
+def in_slices(batches, rows: int = 1000):
+    """The batches of a task in small parts; at its end the process gives back the memory that they took."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+    pa.default_memory_pool().release_unused()
+
+
 _made: list[list[str]] = []
 
 
