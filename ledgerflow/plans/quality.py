@@ -156,15 +156,19 @@ def recipient_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFra
         "to_account", "canonical", "n_payments")
 
 
+def restored_balances(changelog: DataFrame) -> DataFrame:
+    """What a balance store holds after its changelog: the latest entry per account, deleted accounts left out."""
+    latest = changelog.groupBy("account").agg(F.max("log_offset").alias("log_offset"),
+                                              F.max_by("balance", "log_offset").alias("balance"))
+    return latest.where(F.col("balance").isNotNull()).select("account", "balance", "log_offset")
+
+
 def changelog_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restore a balance store from its changelog: latest entry per account, tombstones removed.
 
     Written as a table clustered by account hash, sorted by account in each file.
     """
-    log = read_table(spark, tables_dir, "balance_changelog")
-    latest = log.groupBy("account").agg(F.max("log_offset").alias("log_offset"),
-                                        F.max_by("balance", "log_offset").alias("balance"))
-    store = latest.where(F.col("balance").isNotNull()).select("account", "balance", "log_offset")
+    store = restored_balances(read_table(spark, tables_dir, "balance_changelog"))
     path = f"{new_run_dir(spark, 'changelog_restore')}/store"
     write_parquet(store.repartition("account").sortWithinPartitions("account"), path)
     return spark.read.schema(store.schema).parquet(path)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import (corrections, ingest_jobs, ledger_sql, lookups, profiles, quality, quality_sql, reports,
-                              reports_sql, settlement, upkeep)
+from ledgerflow.plans import (balance_store, corrections, ingest_jobs, ledger_sql, lookups, profiles, quality, quality_sql,
+                              reports, reports_sql, schema_drift, settlement, upkeep)
 from ledgerflow.streaming import balances as stream_balances
 from ledgerflow.streaming import jobs as stream_jobs
 from tests.helpers import assert_same
@@ -57,6 +57,9 @@ CASES = {
     "payment_status": (corrections.payment_status, corrections.PAYMENT_STATUS_SQL),
     "balance_restatements": (corrections.balance_restatements, corrections.BALANCE_RESTATEMENTS_SQL),
     "misspelt_account_repair": (corrections.misspelt_account_repair, corrections.MISSPELT_ACCOUNT_REPAIR_SQL),
+    "stored_funds_check": (balance_store.stored_funds_check, balance_store.STORED_FUNDS_CHECK_SQL),
+    "balance_store_repair": (balance_store.balance_store_repair, balance_store.BALANCE_STORE_REPAIR_SQL),
+    "schema_drift": (schema_drift.schema_drift, schema_drift.SCHEMA_DRIFT_SQL),
     "stream_scan": (stream_jobs.stream_scan, stream_jobs.STREAM_SCAN_SQL),
     "debit_processor": (stream_jobs.debit_processor, stream_jobs.DEBIT_PROCESSOR_SQL),
     "write_through": (stream_jobs.write_through, stream_jobs.DEBIT_PROCESSOR_SQL),
@@ -72,7 +75,8 @@ LEDGER_JOBS = ["wallet_settlement_batch", "settle_deferred", "running_balance",
                "settlement_audit", "first_seen_accounts", "retried_payments", "source_sequence_gaps",
                "batch_completeness", "stream_running_balance", "changelog_restore", "balance_lookup",
                "decode_quarantine", "csv_ingest", "dog_upsert", "bad_record_summary",
-               "dog_history", "payment_status", "balance_restatements", "misspelt_account_repair"]
+               "dog_history", "payment_status", "balance_restatements", "misspelt_account_repair",
+               "stored_funds_check", "balance_store_repair", "schema_drift"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
