@@ -40,21 +40,26 @@ def temporary(spark: SparkSession):
             fs.remove_folder(spark, path)
 
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as their query has ended, so that the disk holds one step at a time; and texts, which may be
+# long, pass between Spark and Python in small batches, whose memory an executor would otherwise keep.
+LEAN = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 @contextmanager
-def freed_shuffles(spark: SparkSession):
-    """Remove the shuffle files of each query as soon as it has ended, so that the disk holds one step at a time."""
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
+def lean_queries(spark: SparkSession):
+    """Run queries with little disk and memory held by each executor; the session's own settings return afterwards."""
+    before = {name: spark.conf.get(name, None) for name in LEAN}
+    for name, value in LEAN.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
@@ -63,7 +68,7 @@ def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
     path = new_run_dir(spark, job)
     if _made and not keep:
         _made[-1].append(path)
-    with freed_shuffles(spark):
+    with lean_queries(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -129,7 +129,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: gram_counts(t).astype(np.int32).tobytes() if has_letter(t) else None)
 
-    sample = ranked.select("lang", "rank", features("text").alias("grams")).where("grams IS NOT NULL").toPandas()
+    # Texts without letters are dropped here: as a filter in Spark it would count every text twice, in twice the processes.
+    sample = ranked.select("lang", "rank", features("text").alias("grams")).toPandas().dropna(subset=["grams"])
     if sample.empty:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((0, BUCKETS)), np.zeros(0, dtype=int), np.zeros(1))
     sample = sample.sort_values(["lang", "rank"])

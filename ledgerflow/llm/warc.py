@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import freed_shuffles
+from ledgerflow.llm.common import lean_queries
 
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None
                 F.when(is_first, F.concat(http, "html")).otherwise(http), date, target, digest, refers),
         _record(F.lit("metadata"), F.concat(F.lit("urn:metadata:"), "capture"),
                 F.concat(F.lit("pageId: "), page), date, together))
-    with freed_shuffles(pages.sparkSession):
+    with lean_queries(pages.sparkSession):
         (rows.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END)
          .option("compression", "gzip").text(path))
 
