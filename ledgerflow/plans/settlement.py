@@ -21,6 +21,7 @@ from ledgerflow.operators.running import floored_running_sum, running_sum
 from ledgerflow.plans.ledger import (LOG_ORDER, build_ledger, ledger_from_unique, quarantine_from_unique,
                                      read_logs, unique_payments, unique_postings)
 from ledgerflow.session import new_run_dir
+from ledgerflow.sources import fs
 from ledgerflow.sources.store import write_and_read, write_parquet
 
 SETTLED_COLUMNS = ["origin", "phase", "source", "seq", "account", "amount", "account_to_credit", "type",
@@ -84,17 +85,18 @@ def settled_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _settle_and_store(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
     """Quarantine, settle and store; the logs are reduced to unique rows once for all outputs.
 
-    The unique rows are kept (memory, then local disk) only while this job's
-    writes run; a lost block is recomputed from the logs.
+    The unique rows are written to the run folder, so a lost executor costs no
+    second pass over the logs, and removed when all outputs are complete.
     """
     payments, postings = read_logs(spark, tables_dir)
-    up, uq = unique_payments(payments).persist(), unique_postings(postings).persist()
+    unique = f"{run_dir}/unique"
     try:
+        up = write_and_read(unique_payments(payments), f"{unique}/payments")
+        uq = write_and_read(unique_postings(postings), f"{unique}/postings")
         write_parquet(quarantine_from_unique(up, uq), f"{run_dir}/quarantine")
         settled = write_and_read(settle_deferred_ledger(ledger_from_unique(up, uq)), f"{run_dir}/settled")
     finally:
-        up.unpersist()
-        uq.unpersist()
+        fs.remove_folder(spark, unique)
     credits = settled.where(F.col("phase") == 1).select(
         "source", "seq", "arrived_at", "account", "amount", "account_to_credit", "reference", "description", "type")
     write_parquet(credits, f"{run_dir}/transactions", mode="append")
