@@ -30,6 +30,7 @@ from ledgerflow.llm.common import in_slices, stored, temporary, words_of
 from ledgerflow.llm.components import components
 
 SKETCH_BITS = 24
+PIECE_BITS = 12
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x2545F4914F6CDD1D], dtype=np.uint64)
 ORDERS = 3
@@ -55,24 +56,36 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 
 def _levels(docs: DataFrame, width: int) -> np.ndarray:
-    """Frequency class of the token buckets; 0 for tokens that are rare or unknown.
+    """Frequency class of the token buckets; 0 for tokens that occur once.
 
-    It only steers the token orders, never which documents are linked, so the tokens that occur more than once among
-    every tenth document are enough.  The table has one byte per bucket at any input size.
+    It only steers the token orders, never which documents are linked.  The table has one byte per bucket at any input
+    size and is put together in pieces by the tasks, so that no more than these bytes reach the driver.
     """
     def count(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             tokens = [shingle_set(text, width) for text in batch["text"]]
             found, n = np.unique(np.concatenate(tokens), return_counts=True) if tokens else (np.zeros(0), np.zeros(0))
             yield pd.DataFrame({"token": found.astype(np.uint64).view(np.int64), "n": n})
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).select("text")
-    found = (stored(sample.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-                    .where("n > 1").groupBy(F.shiftrightunsigned("token", 64 - SKETCH_BITS).cast("int").alias("bucket"))
-                    .agg(F.ceil(F.log2(F.max("n"))).cast("byte").alias("level")), "jaccard-frequencies").toPandas())
-    levels = np.zeros(1 << SKETCH_BITS, dtype=np.uint8)
-    levels[found["bucket"].to_numpy(dtype=np.int64)] = found["level"].to_numpy(dtype=np.uint8)
-    return levels
+    @F.pandas_udf("binary")
+    def piece(entries: pd.Series) -> pd.Series:
+        def packed(entry: np.ndarray) -> bytes:
+            row = np.zeros(1 << PIECE_BITS, dtype=np.uint8)
+            row[entry >> 8] = entry & 255
+            return row.tobytes()
+        return entries.map(packed)
+
+    bucket = F.shiftrightunsigned("token", 64 - SKETCH_BITS).cast("int")
+    frequent = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+                .where("n > 1").groupBy(bucket.alias("bucket")).agg(F.ceil(F.log2(F.max("n"))).cast("int").alias("level")))
+    entry = F.col("bucket").bitwiseAND(F.lit((1 << PIECE_BITS) - 1)) * 256 + F.col("level")
+    pieces = stored(frequent.groupBy(F.shiftright("bucket", PIECE_BITS).alias("place"))
+                    .agg(F.collect_list(entry).alias("entries")).select("place", piece("entries").alias("levels")),
+                    "jaccard-frequencies")
+    levels = np.zeros((1 << SKETCH_BITS - PIECE_BITS, 1 << PIECE_BITS), dtype=np.uint8)
+    for row in pieces.toLocalIterator():
+        levels[row["place"]] = np.frombuffer(row["levels"], dtype=np.uint8)
+    return levels.ravel()
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
