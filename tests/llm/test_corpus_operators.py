@@ -51,6 +51,14 @@ def test_near_duplicate_classes_equal_brute_force(spark, width, percent):
     assert got == {i: (len(sets[i]), label[i]) for i in range(len(values))}
 
 
+def test_token_frequencies_are_counted_over_all_documents(spark):
+    docs = texts(spark, [f"a b c only{i}" for i in range(40)])
+    levels = jaccard_join._levels(docs, 3)
+    token = jaccard_join.shingle_set("a b c", 3)[0]
+    assert levels[int(token) >> 64 - jaccard_join.SKETCH_BITS] == 6
+    assert np.count_nonzero(levels) == 1 and len(levels) == 1 << jaccard_join.SKETCH_BITS
+
+
 def test_packing_places_every_piece_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = texts(spark, [None, "", "a b c", "word " * 300] + [f"some text {i} " * (i % 40) for i in range(150)])
