@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import timing
 from ledgerflow.plans.ledger import LOG_ORDER, build_ledger, read_logs
+from ledgerflow.session import work_root
+from ledgerflow.sources import fs
 from tests.models import epochs_model, ledger_rows, serial_model
 
 
@@ -112,3 +114,15 @@ def test_fold_state_carries_across_arrow_batches(spark, sf0001):
     finally:
         spark.conf.set(key, before)
     assert got == want
+
+
+def test_rounds_write_only_the_accounts_they_fold(spark, sf0001):
+    """Late rounds store few decisions, and working tables are gone when the settlement is done."""
+    runs = f"{work_root(spark)}/ledgerflow/settle-serial"
+    before = set(fs.list_names(spark, runs))
+    n_debits = timing.settle_fixpoint(build_ledger(*read_logs(spark, sf0001)), "serial").count()
+    (run,) = set(fs.list_names(spark, runs)) - before
+    assert set(fs.list_names(spark, f"{runs}/{run}")) == {"decided", "last"}
+    rounds = len(fs.list_names(spark, f"{runs}/{run}/decided"))
+    written = [spark.read.parquet(f"{runs}/{run}/decided/{i + 1}").count() for i in range(rounds)]
+    assert written[0] == n_debits and 0 < written[-1] < n_debits / 4
