@@ -10,6 +10,11 @@ the similarity beyond this chance level, compared with what labelled texts of
 the same length, kept out of the learning, usually have.  A text is rejected
 when it has too small a part of that.
 
+Every labelled text counts.  Its sequence counts are stored once; each step of
+the clustering is a pass over them, in which the tasks add up their vectors, so
+that only sums reach the driver.  Vectors are rounded to 30 binary places, which
+makes these sums the same in any order.
+
 Null texts and texts without a letter get ``und``, score 0 and are rejected;
 so does every text when nothing was labelled.  Ties go to the language that
 sorts first.  Result columns replace input columns of the same name.
@@ -17,13 +22,16 @@ sorts first.  Result columns replace input columns of the same name.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.common import in_slices, stored, temporary
+
 BUCKETS = 4096
 UNDETERMINED = "und"
 CHUNK = 1 << 20
@@ -55,26 +63,95 @@ def gram_counts(text: str) -> np.ndarray:
     return counts
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
+def _packed(counts: np.ndarray) -> bytes:
+    """The places of the counts that are not 0, then these counts."""
+    places = np.flatnonzero(counts)
+    return places.astype(np.uint16).tobytes() + counts[places].astype(np.uint32).tobytes()
 
 
-def _cluster(vectors: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
-    """Spherical k-means; each further seed is the vector least like the seeds so far."""
-    centres = _unit(vectors.mean(axis=0, keepdims=True))
-    while len(centres) < min(k, len(vectors)):
-        centres = np.vstack([centres, vectors[np.argmin((vectors @ centres.T).max(axis=1))]])
-    for _ in range(steps):
-        nearest = np.argmax(vectors @ centres.T, axis=1)
-        centres = np.vstack([_unit(vectors[nearest == c].mean(axis=0)) if (nearest == c).any() else centres[c]
-                             for c in range(len(centres))])
-    return centres
+def _unpacked(grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and count of every count that is not 0 in some rows' packed counts."""
+    sizes = [len(row) // 6 for row in grams]
+    places = np.concatenate([np.frombuffer(row, np.uint16, n) for row, n in zip(grams, sizes)])
+    counts = np.concatenate([np.frombuffer(row, np.uint32, n, 2 * n) for row, n in zip(grams, sizes)])
+    return np.repeat(np.arange(len(sizes)), sizes), places, counts
+
+
+def _vectors(grams, idf: np.ndarray) -> np.ndarray:
+    """Unit vectors of packed counts, as multiples of 2^-30."""
+    member, places, counts = _unpacked(grams)
+    weighted = np.log1p(counts) * idf[places]
+    sizes = np.sqrt(np.bincount(member, weighted * weighted))
+    rows = np.zeros((len(sizes), BUCKETS))
+    rows[member, places] = np.rint(weighted / sizes[member] * 2 ** 30) / 2 ** 30
+    return rows
+
+
+def _sums(rows: DataFrame, slots: int, part) -> np.ndarray:
+    """Sums of vectors by slot; ``part`` gives those of some rows."""
+    def in_task(batches):
+        total = np.zeros((slots, BUCKETS))
+        for batch in in_slices(batches, 250):
+            total += part(batch)
+        yield pd.DataFrame({"slot": np.arange(slots), "total": [row.tobytes() for row in total]})
+
+    def of_tasks(found: pd.DataFrame) -> pd.DataFrame:
+        total = sum(map(np.frombuffer, found["total"]))
+        return pd.DataFrame({"slot": found["slot"].iloc[:1], "total": [total.tobytes()]})
 
+    schema = "slot int, total binary"
+    sums = np.zeros((slots, BUCKETS))
+    for row in rows.mapInPandas(in_task, schema).groupBy("slot").applyInPandas(of_tasks, schema).collect():
+        sums[row["slot"]] = np.frombuffer(row["total"])
+    return sums
 
-def _centroids(vectors: np.ndarray, names: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of all languages, and the place of each one's language among the sorted names."""
-    groups = [_cluster(vectors[names == name], clusters) for name in np.unique(names)]
-    return np.vstack(groups), np.repeat(np.arange(len(groups)), [len(group) for group in groups])
+
+def _cluster(rows: DataFrame, groups: int, idf: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means within each group; each further seed is the vector least like the group's seeds so far.
+
+    Returns the centres, by group, and the group of each.  A row belongs to all of its ``groups``.
+    """
+    def likeness(batch: pd.DataFrame, centres: np.ndarray, owner: np.ndarray):
+        vectors = _vectors(batch["grams"], idf)
+        every = vectors @ centres.T
+        member = np.repeat(np.arange(len(batch)), batch["groups"].map(len))
+        group = np.concatenate(batch["groups"].to_numpy())
+        return vectors, member, group, np.where(owner == group[:, None], every[member], -np.inf)
+
+    def moved(centres: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        def part(batch: pd.DataFrame) -> np.ndarray:
+            vectors, member, _, near = likeness(batch, centres, owner)
+            chosen = np.zeros((len(centres), len(batch)))
+            chosen[near.argmax(axis=1), member] = 1
+            return chosen @ vectors
+
+        sums = _sums(rows, len(centres), part)
+        size = np.linalg.norm(sums, axis=1, keepdims=True)
+        return np.where(size > 0, sums / np.maximum(size, 1e-12), centres)
+
+    def strangest(centres: np.ndarray, owner: np.ndarray) -> list:
+        def part(batches):
+            for batch in in_slices(batches, 250):
+                _, member, group, near = likeness(batch, centres, owner)
+                found = pd.DataFrame({"group": group, "likeness": near.max(axis=1).round(9), "member": member})
+                found = found.loc[found.groupby("group")["likeness"].idxmin()]
+                yield found[["group", "likeness"]].assign(grams=batch["grams"].to_numpy()[found["member"]])
+
+        return (rows.mapInPandas(part, "group int, likeness double, grams binary").groupBy("group")
+                .agg(F.min(F.struct("likeness", "grams"))["grams"].alias("grams")).orderBy("group").collect())
+
+    owner = np.arange(groups)
+    centres = moved(np.zeros((groups, BUCKETS)), owner)
+    for _ in range(k - 1):
+        seeds = strangest(centres, owner)
+        centres = np.vstack([centres, _vectors([bytes(seed["grams"]) for seed in seeds], idf)])
+        owner = np.append(owner, [seed["group"] for seed in seeds])
+    for _ in range(steps):
+        before, centres = centres, moved(centres, owner)
+        if np.array_equal(before, centres):
+            break
+    order = np.argsort(owner, kind="stable")
+    return centres[order], owner[order]
 
 
 def _nearest(centroids: np.ndarray, idf: np.ndarray, counts: np.ndarray) -> tuple[int, float, float]:
@@ -91,51 +168,53 @@ def _nearest(centroids: np.ndarray, idf: np.ndarray, counts: np.ndarray) -> tupl
     return best, float(likeness[best]), float((likeness[best] - chance) / (1 - chance))
 
 
-def _usual_by_length(centroids: np.ndarray, idf: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _usual_by_length(rows: DataFrame, centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Median similarity beyond chance of texts cut to 1, 2, 4, ... sequences, as far as half of them reach."""
-    rng, lengths = np.random.default_rng(11), counts.sum(axis=1)
-    usual = []
-    for power in range(int(np.log2(max(np.median(lengths), 1))) + 1):
-        cut = [rng.multivariate_hypergeometric(row, 1 << power, method="marginals")
-               for row in counts[lengths >= 1 << power].astype(np.int64)]
-        usual.append(np.median([_nearest(centroids, idf, row)[2] for row in cut]))
-    return np.array(usual)
-
-
-def learn(names: np.ndarray, counts: np.ndarray, clusters: int = 3) -> LanguageModel:
-    """Model of labelled texts, given their languages and sequence counts."""
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    vectors = _unit(np.log1p(counts.astype(np.float32)) * idf)
-    learned = np.arange(len(counts)) % 5 != 4
-    held_out = learned if learned.all() else ~learned
-    usual = _usual_by_length(_centroids(vectors[learned], names[learned], clusters)[0], idf, counts[held_out])
-    return LanguageModel(np.unique(names).tolist(), idf, *_centroids(vectors, names, clusters), usual)
-
-
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-        rows_per_language: int = 400, clusters: int = 3) -> LanguageModel:
-    """Learn centroids from a uniform sample of at most ``rows_per_language`` labelled rows per language."""
-    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    place = F.xxhash64(F.col(key).cast("string")) / F.lit(2.0 ** 64) + F.lit(0.5)
-    # One row per language; with it on every machine, only the sampled texts are shuffled.
-    sizes = usable.groupBy(F.col(lang).alias("lang")).count()
-    share = F.least(F.lit(1.0), F.lit(2.0 * rows_per_language) / F.col("count"))
-    ranked = (usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"), place.alias("place"))
-              .join(F.broadcast(sizes), "lang").where(F.col("place") <= share)
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", F.xxhash64("text"))))
-              .where(F.col("rank") <= rows_per_language))
-
+    def cut(batches):
+        for batch in in_slices(batches):
+            found = []
+            for grams in batch["grams"]:
+                _, places, counts = _unpacked([grams])
+                drawn = np.random.default_rng(zlib.crc32(grams)).permutation(np.repeat(places, counts))
+                for power in range(len(drawn).bit_length()):
+                    row = np.bincount(drawn[:1 << power], minlength=BUCKETS)
+                    found.append((power, _nearest(centroids, idf, row)[2]))
+            yield pd.DataFrame(found, columns=["power", "beyond"])
+
+    # Rounded, the values to find the median of are few at any number of texts.
+    found = (rows.select("grams").mapInPandas(cut, "power int, beyond double").groupBy("power")
+             .agg(F.median(F.round("beyond", 4)).alias("usual"), F.count("*").alias("n")).orderBy("power").collect())
+    return np.array([row["usual"] for row in found if 2 * row["n"] >= found[0]["n"]])
+
+
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", clusters: int = 3) -> LanguageModel:
+    """Learn centroids and usual similarities from all rows with a text and a language."""
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: gram_counts(t).astype(np.int32).tobytes() if has_letter(t) else None)
-
-    # Texts without letters are dropped here: as a filter in Spark it would count every text twice, in twice the processes.
-    sample = ranked.select("lang", "rank", features("text").alias("grams")).toPandas().dropna(subset=["grams"])
-    if sample.empty:
-        return LanguageModel([], np.zeros(BUCKETS), np.zeros((0, BUCKETS)), np.zeros(0, dtype=int), np.zeros(1))
-    sample = sample.sort_values(["lang", "rank"])
-    counts = np.vstack([np.frombuffer(g, dtype=np.int32) for g in sample["grams"]])
-    return learn(sample["lang"].to_numpy(), counts, clusters)
+        return texts.map(lambda t: _packed(gram_counts(t)) if has_letter(t) else None)
+
+    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    with temporary(labelled.sparkSession):
+        # Texts without letters are dropped after storing: a filter before it would count every text twice.
+        rows = stored(usable.select(F.col(lang).alias("lang"), (F.pmod(F.xxhash64(text), F.lit(5)) == 4).alias("held_out"),
+                                    features(text).alias("grams")), "language-features", codec="zstd").where("grams IS NOT NULL")
+        sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.count_if("held_out").alias("held_out")).collect()
+        if not sizes:
+            return LanguageModel([], np.zeros(BUCKETS), np.zeros((0, BUCKETS)), np.zeros(0, dtype=int), np.zeros(1))
+        names, n = sorted(row["lang"] for row in sizes), sum(row["n"] for row in sizes)
+        parted = 0 < sum(row["held_out"] for row in sizes) < n
+
+        def found_in(batch: pd.DataFrame) -> np.ndarray:
+            return np.bincount(_unpacked(batch["grams"])[1], minlength=BUCKETS)
+
+        idf = np.log((1 + n) / (1 + _sums(rows.select("grams"), 1, found_in)[0])) + 1
+        # The texts not held out are clustered a second time, by themselves, to see how like them the others are.
+        place = F.array_position(F.lit(names), F.col("lang")).cast("int") - 1
+        groups = F.when(F.col("held_out") & F.lit(parted), F.array(place)).otherwise(F.array(place, place + len(names)))
+        centres, owner = _cluster(rows.select(groups.alias("groups"), "grams"), 2 * len(names), idf, clusters)
+        final = owner < len(names)
+        usual = _usual_by_length(rows.where("held_out") if parted else rows, centres[~final], idf)
+        return LanguageModel(names, idf, centres[final], owner[final], usual)
 
 
 def nearest_language(model: LanguageModel, text: Column) -> Column:

@@ -86,6 +86,14 @@ def test_language_of_held_out_documents(spark, sf001):
     assert [(r.lang_pred, r.rejected) for r in odd] == [("und", True)] * 3
 
 
+def test_language_models_count_every_labelled_text(spark):
+    rows = [(i, f"wort{i} und", "de") for i in range(900)] + [(900, "zyx", "xx"), (901, "42", "de"), (902, None, "de")]
+    model = language_id.fit(spark.createDataFrame(rows, f"{DOCS}, lang string").repartition(5))
+    assert model.languages == ["de", "xx"] and model.idf.max() == pytest.approx(np.log(902) + 1)
+    again = language_id.fit(spark.createDataFrame(rows[::-1], f"{DOCS}, lang string").repartition(3))
+    assert np.array_equal(model.centroids, again.centroids) and np.array_equal(model.usual, again.usual)
+
+
 def test_only_texts_unlike_all_languages_are_rejected(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     model = language_id.fit(docs.where("doc_id % 4 <> 0"))
