@@ -76,7 +76,9 @@ def _levels(docs: DataFrame, width: int) -> np.ndarray:
         return entries.map(packed)
 
     bucket = F.shiftrightunsigned("token", 64 - SKETCH_BITS).cast("int")
-    frequent = (docs.select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    # Most tokens are new to a task: adding up before the shuffle would fill its memory and save little.
+    frequent = (docs.select("text").mapInPandas(count, "token long, n long").repartition("token")
+                .groupBy("token").agg(F.sum("n").alias("n"))
                 .where("n > 1").groupBy(bucket.alias("bucket")).agg(F.ceil(F.log2(F.max("n"))).cast("int").alias("level")))
     entry = F.col("bucket").bitwiseAND(F.lit((1 << PIECE_BITS) - 1)) * 256 + F.col("level")
     pieces = stored(frequent.groupBy(F.shiftright("bucket", PIECE_BITS).alias("place"))
