@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerflow.plans.raw_batches import OUTPUTS, publish_raw_records
+from ledgerflow.plans.raw_batches import OUTPUTS, publish_raw_records, sorted_records
 from ledgerflow.schemas import BALANCE_CHANGELOG
+from ledgerflow.session import work_root
+from ledgerflow.sources import fs
 from ledgerflow.sources.publish import publish_batch, published, read_output
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import keyed_state
@@ -108,3 +110,12 @@ def test_every_raw_record_is_in_one_output(spark, odd, tmp_path):
     rejected = read_output(spark, before, "rejected").join(raw.select("log_offset", F.col("key").alias("k"), F.col("value").alias("v")),
                                                            "log_offset")
     assert rejected.where("NOT (key <=> k AND value <=> v) OR reason IS NULL").count() == 0 and rejected.count() > 0
+
+
+def test_outputs_read_decoded_records_that_go_afterwards(spark, odd):
+    runs = f"{work_root(spark)}/ledgerflow/raw-records"
+    before = fs.list_names(spark, runs)
+    with sorted_records(read_table(spark, odd, "raw_messages")) as outputs:
+        assert not [name for name, rows in outputs.items() if "parse_json" in rows._jdf.queryExecution().toString()]
+        assert len(fs.list_names(spark, runs)) == len(before) + 1
+    assert fs.list_names(spark, runs) == before
