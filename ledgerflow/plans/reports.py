@@ -14,6 +14,9 @@ from ledgerflow.functions import holder_signed_amount, is_exact, utc_date
 from ledgerflow.operators.running import running_sums
 from ledgerflow.plans.ledger import build_ledger, read_logs
 from ledgerflow.plans.settlement import balances_from_settled, settle_deferred_ledger
+from ledgerflow.session import new_run_dir
+from ledgerflow.sources import fs
+from ledgerflow.sources.store import write_and_read
 from ledgerflow.sources.tables import read_table
 
 
@@ -111,8 +114,17 @@ def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def settlement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count violations of the settled ledger's invariants, one row per check."""
-    return audit_settled(_settled(spark, tables_dir))
+    """Count violations of the settled ledger's invariants, one row per check.
+
+    The checks read the ledger several times, so it is settled and stored once; only their counts stay.
+    """
+    run_dir = new_run_dir(spark, "settlement_audit")
+    columns = ["origin", "phase", "source", "seq", "account", "amount", "account_to_credit", "type", "accepted", "signed"]
+    try:
+        settled = write_and_read(_settled(spark, tables_dir).select(*columns), f"{run_dir}/settled")
+        return write_and_read(audit_settled(settled), f"{run_dir}/checks")
+    finally:
+        fs.remove_folder(spark, f"{run_dir}/settled")
 
 
 def audit_settled(settled: DataFrame) -> DataFrame:
@@ -124,22 +136,23 @@ def audit_settled(settled: DataFrame) -> DataFrame:
     j = credits.join(debits, key, "full_outer")
     expected = F.when(F.col("d_ok"), F.col("d_to")).otherwise(F.col("d_account"))
     both = F.col("has_credit") & F.col("has_debit")
-    per_debit = j.groupBy(*key).agg(F.max("has_debit").alias("has_debit"),
-                                    F.count("has_credit").alias("n_credits"))
-    c1 = per_debit.agg(F.count(F.when(F.col("has_debit") & (F.col("n_credits") != 1), True)).alias("n"))
-    row = j.agg(
+    counts = ["credit_amount", "credit_target", "orphan_credit"]
+    per_debit = j.groupBy(*key).agg(
+        F.max("has_debit").alias("has_debit"), F.count("has_credit").alias("n_credits"),
         F.count(F.when(both & ~F.col("amount").eqNullSafe(F.col("d_amount")), True)).alias("credit_amount"),
         F.count(F.when(both & ~F.col("account").eqNullSafe(expected), True)).alias("credit_target"),
         F.count(F.when(F.col("has_credit") & F.col("has_debit").isNull(), True)).alias("orphan_credit"))
+    row = per_debit.agg(
+        F.count(F.when(F.col("has_debit") & (F.col("n_credits") != 1), True)).alias("one_credit_per_debit"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
     sums = settled.agg(
         F.coalesce(F.sum("signed"), F.lit(0)).alias("total"),
         F.coalesce(F.sum(F.when((F.col("phase") == 0) & ~is_exact("type", "DEBIT"), F.col("signed"))),
                    F.lit(0)).alias("non_debit"))
     c5 = sums.select(F.when(F.col("total") != F.col("non_debit"), 1).otherwise(0).cast("bigint").alias("n"))
-    rest = row.select(F.expr("stack(3, 'credit_amount', credit_amount, 'credit_target', credit_target, "
-                             "'orphan_credit', orphan_credit) AS (check_name, n_violations)"))
-    return (c1.select(F.lit("one_credit_per_debit").alias("check_name"), F.col("n").alias("n_violations"))
-            .unionByName(rest)
+    per_check = row.select(F.expr("stack(4, 'one_credit_per_debit', one_credit_per_debit, 'credit_amount', credit_amount, "
+                                  "'credit_target', credit_target, 'orphan_credit', orphan_credit) AS (check_name, n_violations)"))
+    return (per_check
             .unionByName(c5.select(F.lit("balance_sum").alias("check_name"), F.col("n").alias("n_violations"))))
 
 

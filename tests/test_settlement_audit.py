@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans.reports import audit_settled
+from ledgerflow.plans.reports import audit_settled, settlement_audit
+from ledgerflow.session import work_root
+from ledgerflow.sources import fs
 
 SCHEMA = ("origin string, phase int, source string, seq long, account string, amount int, account_to_credit string, "
           "type string, accepted boolean, signed long")
@@ -34,3 +36,12 @@ def test_damage_is_found(spark, rows, violations):
     found = {r.check_name: r.n_violations for r in audit_settled(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(found) == 5
     assert {name: n for name, n in found.items() if n} == violations
+
+
+def test_the_ledger_is_settled_once_for_all_checks(spark, sf0001):
+    runs = f"{work_root(spark)}/ledgerflow/settlement_audit"
+    before = set(fs.list_names(spark, runs))
+    found = settlement_audit(spark, sf0001)
+    (run,) = set(fs.list_names(spark, runs)) - before
+    assert fs.list_names(spark, f"{runs}/{run}") == ["checks"]
+    assert "Window" not in found._jdf.queryExecution().toString() and found.where("n_violations = 0").count() == 5
