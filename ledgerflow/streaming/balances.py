@@ -37,18 +37,22 @@ from ledgerflow.streaming.sources import batch_sink, read_batches, run_until_cau
 
 KEY = ["origin", "source", "seq"]
 
+# How much of each log a micro-batch takes from a backlog.
+BATCH_BYTES = 128 << 20
+
 
 class LogOutOfOrder(ValueError):
     """A log's file holds rows that arrived before rows read earlier, whose balances are final."""
 
 
-def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None,
+                  max_bytes: int | None = None) -> DataFrame:
     """Payments (as debits) and postings as one stream of raw ledger rows (not yet validated)."""
     common = ["source", "seq", "log_offset", "arrived_at", "ts", "account", "amount"]
-    pay = stream_table(spark, tables_dir, "payment_requests", max_files).select(
+    pay = stream_table(spark, tables_dir, "payment_requests", max_files, max_bytes).select(
         F.lit("payment").alias("origin"), F.lit(ORIGIN_RANK["payment"]).alias("origin_rank"), *common,
         F.col("to_account").alias("account_to_credit"), F.lit("DEBIT").alias("type"))
-    post = stream_table(spark, tables_dir, "ledger_postings", max_files).select(
+    post = stream_table(spark, tables_dir, "ledger_postings", max_files, max_bytes).select(
         F.lit("posting").alias("origin"), F.lit(ORIGIN_RANK["posting"]).alias("origin_rank"), *common,
         "account_to_credit", "type")
     return pay.unionByName(post)
@@ -220,11 +224,15 @@ def _with_batch_credits(latest: DataFrame, out: DataFrame, opening: DataFrame |
 
 def run_ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
                       settle: bool = False, max_files: int | None = None, compact_every: int = 50,
-                      in_order: bool = False) -> None:
-    """Run the ledger stream over everything available and stop (resumable from ``checkpoint``)."""
+                      in_order: bool = False, max_bytes: int | None = None) -> None:
+    """Run the ledger stream over everything available and stop (resumable from ``checkpoint``).
+
+    Every batch looks up the seen keys and balances of all earlier ones, so a long backlog of small files is
+    better cut by size (``max_bytes``, of each log) than by ``max_files``.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         process_ledger_batch(batch, batch_id, state_dir, settle, compact_every, in_order)
-    run_until_caught_up(ledger_stream(spark, tables_dir, max_files).writeStream.foreachBatch(each), checkpoint)
+    run_until_caught_up(ledger_stream(spark, tables_dir, max_files, max_bytes).writeStream.foreachBatch(each), checkpoint)
 
 
 def read_rows(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -263,7 +271,7 @@ def stream_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole wallet on a stream: each micro-batch settles its debits on the balances left by
     earlier batches, and its credits land at the end of the batch, spendable by later batches."""
     run_dir = new_run_dir(spark, "stream_settlement")
-    run_ledger_stream(spark, tables_dir, f"{run_dir}/state", f"{run_dir}/checkpoint", settle=True, max_files=1)
+    run_ledger_stream(spark, tables_dir, f"{run_dir}/state", f"{run_dir}/checkpoint", settle=True, max_bytes=BATCH_BYTES)
     return read_rows(spark, f"{run_dir}/state").where(is_exact("type", "DEBIT")).select(
         "origin", "source", "seq", "account", "amount", F.col("balance").alias("balance_after"), "accepted", "batch")
 

@@ -18,15 +18,19 @@ from ledgerflow.schemas import TABLES
 from ledgerflow.sources import fs
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None,
+                 max_bytes: int | None = None) -> DataFrame:
     """A landed table read as a stream under its declared schema.
 
     The table is a folder of Parquet files that may grow over time, named
     ``<dir>/<name>`` or ``<dir>/<name>.parquet``, or a single file of the latter name.
+    A micro-batch takes up to ``max_files`` files, or as many as fit ``max_bytes`` (at least one).
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     for folder in (f"{tables_dir}/{name}", f"{tables_dir}/{name}.parquet"):
         if fs.is_folder(spark, folder):
             return reader.parquet(folder)

@@ -176,3 +176,12 @@ def test_watermark_dedup_keeps_one_row_per_key_in_one_batch(spark, sf0001):
     assert got.count() == keys.count()
     assert got.select("source", "seq").distinct().count() == keys.count()
     assert payments.count() > keys.count()
+
+
+def test_a_backlog_of_small_files_is_settled_in_few_batches(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "landing")
+    for part in range(4):
+        _land(spark, sf0001, landing, part)
+    assert stream_balances.stream_settlement(spark, landing).select("batch").distinct().count() == 1
+    stream_balances.run_ledger_stream(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), max_bytes=1)
+    assert len(stream_balances.committed_batches(spark, str(tmp_path / "state"))) == 4
