@@ -52,6 +52,19 @@ def test_epochs_rerun_skips_committed_and_continues(spark, sf0001, tmp_path):
     assert got == want
 
 
+def test_epochs_read_the_ledger_once(spark, sf0001, tmp_path):
+    ledger = build_ledger(*read_logs(spark, sf0001)).localCheckpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(_):
+        read.add(1)
+        return True
+
+    each = F.udf(counted, "boolean").asNondeterministic()
+    timing.settle_epochs_into(ledger.where(each("seq")), str(tmp_path / "store"))
+    assert read.value == ledger.count()
+
+
 def test_timing_comparison_counts(spark, sf0001):
     rows = ledger_rows(sf0001)
     serial = serial_model(rows)
