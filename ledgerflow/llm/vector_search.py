@@ -160,7 +160,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, width:
                     found += [(query_id, member, -score) for score, member in hits]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    hits = (queries.join(graphs, ["dims", "shard"]).select("graph", "queries")
+    # Every block comes once per shard, which Spark's size estimate leaves out: left alone, it may broadcast all of them.
+    hits = (queries.hint("merge").join(graphs, ["dims", "shard"]).select("graph", "queries")
             .mapInPandas(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -269,6 +269,14 @@ def test_repeated_rows_hide_no_equal_vector(spark):
     assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
 
 
+def test_blocks_of_queries_are_not_broadcast_with_many_shards(spark):
+    rows = [(i, [float(x) for x in np.random.default_rng(i).normal(size=4)]) for i in range(300)]
+    found = vector_search.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                             F.col("vec_id") % 20 == 0, shard_rows=100)
+    assert len(found.collect()) == 75
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vector_search_recall_among_groups_of_near_copies():
     rng = np.random.default_rng(3)
     vectors = np.repeat(rng.normal(size=(136, 64)), 30, axis=0) + 0.05 * rng.normal(size=(4080, 64))
