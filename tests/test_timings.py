@@ -139,3 +139,17 @@ def test_rounds_write_only_the_accounts_they_fold(spark, sf0001):
     rounds = len(fs.list_names(spark, f"{runs}/{run}/decided"))
     written = [spark.read.parquet(f"{runs}/{run}/decided/{i + 1}").count() for i in range(rounds)]
     assert written[0] == n_debits and 0 < written[-1] < n_debits / 4
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_large_days_are_settled_one_after_the_other(spark, request, which, tmp_path, monkeypatch):
+    """Settling day by day decides every row once and equals the rounds over all days."""
+    # a "day" of two weeks keeps the test short
+    ledger = build_ledger(*read_logs(spark, request.getfixturevalue(which))).withColumn(
+        "day", F.floor(F.col("day") / 14).cast("int")).localCheckpoint()
+    want = timing.settle_fixpoint(ledger, "epochs")
+    monkeypatch.setattr(timing, "ROWS_PER_DAY", 1)
+    got = timing.settle_daily(ledger, str(tmp_path / "work"))
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert _settled(got) == _settled(want) and got.count() == want.count()
+    assert len(fs.list_names(spark, str(tmp_path / "work/decided"))) == ledger.select("day").distinct().count()
