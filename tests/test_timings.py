@@ -153,3 +153,11 @@ def test_large_days_are_settled_one_after_the_other(spark, request, which, tmp_p
     assert got.schema.simpleString() == want.schema.simpleString()
     assert _settled(got) == _settled(want) and got.count() == want.count()
     assert len(fs.list_names(spark, str(tmp_path / "work/decided"))) == ledger.select("day").distinct().count()
+
+
+def test_timing_comparison_keeps_only_counts(spark, sf0001):
+    runs = f"{work_root(spark)}/ledgerflow/timing_policy_comparison"
+    before = set(fs.list_names(spark, runs))
+    timing.timing_policy_comparison(spark, sf0001)
+    (run,) = set(fs.list_names(spark, runs)) - before
+    assert fs.list_names(spark, f"{runs}/{run}") == ["counts"]
