@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import holder_signed_amount, is_exact, utc_date
 from ledgerflow.operators.running import running_sums
-from ledgerflow.plans.ledger import build_ledger, read_logs
+from ledgerflow.plans.ledger import ORIGIN_PAYMENT, ORIGIN_POSTING, ORIGIN_RANK, build_ledger, read_logs
 from ledgerflow.plans.settlement import balances_from_settled, settle_deferred_ledger
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import fs
@@ -174,22 +174,22 @@ def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_seen_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each account first appeared in log order, and in which role."""
+    """Where each account first appeared in log order, and in which role.
+
+    Every task sorts its appearances, so they carry numbers only where these tell the log and the role.
+    """
     ledger = build_ledger(*read_logs(spark, tables_dir))
-    is_pay = F.col("origin") == "payment"
-    roles = F.array(
-        F.struct(F.col("account").alias("acct"), F.lit(0).alias("role_rank"),
-                 F.when(is_pay, F.lit("payer")).otherwise(F.lit("posting")).alias("role")),
-        F.struct(F.when(is_pay, F.col("account_to_credit")).alias("acct"), F.lit(1).alias("role_rank"),
-                 F.lit("recipient").alias("role")))
-    rows = ledger.select("arrived_at", "log_offset", "origin_rank", "origin", "source", "seq",
-                         F.explode(roles).alias("r")).where(F.col("r.acct").isNotNull())
-    first = rows.groupBy(F.col("r.acct").alias("account")).agg(F.min(F.struct(
-        "arrived_at", "log_offset", "origin_rank", F.col("r.role_rank").alias("role_rank"), "origin", "source",
-        "seq", F.col("r.role").alias("role"))).alias("f"))
+    is_pay = F.col("origin_rank") == ORIGIN_RANK[ORIGIN_PAYMENT]
+    names = F.array("account", F.when(is_pay, F.col("account_to_credit")))
+    rows = ledger.select("arrived_at", "log_offset", "origin_rank", "source", "seq",
+                         F.posexplode(names).alias("role_rank", "name")).where(F.col("name").isNotNull())
+    first = rows.groupBy(F.col("name").alias("account")).agg(F.min(F.struct(
+        "arrived_at", "log_offset", "origin_rank", "role_rank", "source", "seq")).alias("f"))
+    paid = F.col("f.origin_rank") == ORIGIN_RANK[ORIGIN_PAYMENT]
+    role = F.when(F.col("f.role_rank") == 1, "recipient").when(paid, "payer").otherwise("posting")
     return first.select("account", F.col("f.arrived_at").alias("first_arrived_at"),
-                        F.col("f.origin").alias("first_origin"), F.col("f.source").alias("first_source"),
-                        F.col("f.seq").alias("first_seq"), F.col("f.role").alias("first_role"))
+                        F.when(paid, ORIGIN_PAYMENT).otherwise(ORIGIN_POSTING).alias("first_origin"),
+                        F.col("f.source").alias("first_source"), F.col("f.seq").alias("first_seq"), role.alias("first_role"))
 
 
 def _appearances(ledger: DataFrame) -> DataFrame:
