@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import in_slices, stored, temporary, words_of
@@ -157,21 +157,23 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     first = (sized.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id")))
     nodes = stored(sized.join(first, ["node", "doc_id"]).dropDuplicates(["node"]), "jaccard-nodes")
-    postings = nodes.select("node", F.col("n_shingles").alias("n"),
-                            F.posexplode("prefix").alias("place", "token"))
+    # Most tokens stand in one prefix only.  One shuffle finds each token's leader and leaves those tokens out.
+    of_token = Window.partitionBy("token")
+    postings = (nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
+                .select("*", F.count("*").over(of_token).alias("sets"),
+                        F.min(F.struct("place", "node", "n")).over(of_token).alias("low")).where("sets > 1"))
+    postings = stored(postings.select("token", "node", "n", "place", F.col("low.node").alias("v"), F.col("low.n").alias("m"),
+                                      F.col("low.place").alias("other_place")), "jaccard-postings")
     pair = F.greatest("node", "v").alias("u"), F.least("node", "v").alias("v")
     # Of the first shared token: at most so many tokens can be shared in all.
     most = "least(n - place, m - other_place)"
     in_reach = f"100 * {most} >= {percent} * (n + m - {most})"
 
-    leaders = (postings.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("low"), F.count("*").alias("sets"))
-               .where("sets > 1")
-               .select("token", F.col("low.node").alias("v"), F.col("low.n").alias("m"), F.col("low.place").alias("other_place")))
-    stars = postings.join(leaders, "token").where(f"node <> v AND {in_reach}").select(*pair).distinct()
+    stars = postings.where(f"node <> v AND {in_reach}").select(*pair).distinct()
     links = stored(_verified(stars, nodes, docs, width, percent), "jaccard-links")
     classes = components(links)
 
-    classed = (postings.join(classes.toDF("node", "root"), "node", "left")
+    classed = (postings.select("token", "node", "n", "place").join(classes.toDF("node", "root"), "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
     mixed = (classed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("token", "low"))
